@@ -40,16 +40,30 @@ OUT_OF_RANGE_SQL = (
     "OR COALESCE(wind_direction < 0 OR wind_direction > 360, false) "
     "OR COALESCE(power_output < 0 OR power_output > 5000, false))"
 )
+
+
+def is_nan(column: str) -> str:
+    """NaN test. DuckDB folds ``isnan`` to false from Parquet column statistics,
+    which leave NaN out, so the value is tested through its text instead."""
+    return f"(CAST({column} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 ANY_NAN_SQL = (
-    "(COALESCE(isnan(wind_speed), false) OR COALESCE(isnan(wind_direction), false) "
-    "OR COALESCE(isnan(power_output), false))"
+    f"(COALESCE({is_nan('wind_speed')}, false) OR COALESCE({is_nan('wind_direction')}, false) "
+    f"OR COALESCE({is_nan('power_output')}, false))"
 )
 
 
+def number(column: str) -> str:
+    """The column with NaN turned into NULL, so aggregates skip it."""
+    return f"(CASE WHEN {is_nan(column)} THEN NULL ELSE {column} END)"
+
+
 def _fence(source: str, column: str, quartiles: str, out: str) -> str:
+    v = number(column)
     return (
-        f"{quartiles} AS (SELECT quantile_disc({column}, 0.25) AS q1, quantile_disc({column}, 0.75) AS q3 "
-        f"FROM {source} WHERE NOT isnan({column})),\n"
+        f"{quartiles} AS (SELECT quantile_disc({v}, 0.25) AS q1, quantile_disc({v}, 0.75) AS q3 "
+        f"FROM {source}),\n"
         f"{out} AS (SELECT {source}.* FROM {source}, {quartiles} "
         f"WHERE {column} BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))"
     )
