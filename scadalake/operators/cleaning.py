@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from scadalake import storage
 from scadalake.config import DEFAULT, IQR_MULTIPLIER, MEASURES, READING_COLUMNS, TURBINE_ID, WarehouseConfig
-from scadalake.operators.joins import join_group_stats
+from scadalake.operators.joins import bounded_copy, join_group_stats
 from scadalake.operators.quantiles import exact_quantiles
 
 
@@ -49,11 +49,18 @@ def impute_group_mean(
     df: DataFrame, key: str = TURBINE_ID, columns=MEASURES, max_broadcast_rows: int = 200_000
 ) -> DataFrame:
     """Fill NULLs of ``columns`` with the mean of their ``key`` group."""
+    return _impute(df, key, columns, max_broadcast_rows)[0]
+
+
+def _impute(df: DataFrame, key: str, columns, max_broadcast_rows: int) -> tuple[DataFrame, bool]:
+    """(filled rows, whether the means were broadcast)."""
+    means = group_means(df, key, columns)
+    local = bounded_copy(means, max_broadcast_rows)
     joined = join_group_stats(
-        df, group_means(df, key, columns), [key], how="left", max_rows=max_broadcast_rows, null_safe=True
+        df, means if local is None else local, [key], how="left", max_rows=max_broadcast_rows, null_safe=True
     )
     filled = {c: F.coalesce(F.col(c), F.col(_mean_name(c))) for c in columns}
-    return joined.select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns])
+    return joined.select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns]), local is not None
 
 
 def imputation_audit(df: DataFrame, key: str = TURBINE_ID, columns=MEASURES) -> DataFrame:
@@ -150,14 +157,27 @@ def filled_readings(df: DataFrame, config: WarehouseConfig = DEFAULT) -> DataFra
     )
 
 
+def stored_filled_readings(df: DataFrame, config: WarehouseConfig = DEFAULT) -> DataFrame:
+    """Steps 1 and 2 of silver, prepared for repeated scans.
+
+    The deduplicated rows are written once to the checkpoint folder (their
+    shuffle is the expensive part), and the fill is a broadcast join on top,
+    which costs no shuffle on each later pass. Only when the per-turbine means
+    are too many to broadcast are the filled rows written as well.
+    """
+    distinct = storage.materialize(deduplicate(df, config.reading_columns), "distinct")
+    filled, broadcast = _impute(distinct, config.entity, config.measures, config.max_broadcast_rows)
+    return filled if broadcast else storage.materialize(filled, "filled")
+
+
 def clean(
     df: DataFrame, config: WarehouseConfig = DEFAULT, fence_columns=None, count_last: bool = False
 ) -> tuple[DataFrame, list[Fence]]:
     """The silver transform: deduplicate, fill, then sequential outlier fences.
 
-    The filled rows are written once to the checkpoint folder, because every
-    fence pass and the final filter scan them again.
+    Every fence pass and the final filter scan the filled rows again, so they
+    are prepared once with ``stored_filled_readings``.
     """
     fence_columns = config.fence_columns if fence_columns is None else fence_columns
-    filled = storage.materialize(filled_readings(df, config), "filled")
+    filled = stored_filled_readings(df, config)
     return drop_outliers(filled, fence_columns, config.iqr_multiplier, count_last)

@@ -13,6 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def bounded_copy(stats: DataFrame, max_rows: int) -> DataFrame | None:
+    """A local copy of ``stats`` when it has at most ``max_rows`` rows, else None.
+
+    At most ``max_rows + 1`` rows are fetched, so the check itself is bounded.
+    """
+    sample = stats.limit(max_rows + 1).collect()
+    if len(sample) > max_rows:
+        return None
+    return stats.sparkSession.createDataFrame(sample, stats.schema)
+
+
 def join_group_stats(
     rows: DataFrame,
     stats: DataFrame,
@@ -26,12 +37,8 @@ def join_group_stats(
     With ``null_safe`` a NULL key matches a NULL key.
     """
     keys = list(keys)
-    spark = rows.sparkSession
-    sample = stats.limit(max_rows + 1).collect()
-    if len(sample) <= max_rows:
-        small = F.broadcast(spark.createDataFrame(sample, stats.schema))
-    else:
-        small = stats
+    bounded = bounded_copy(stats, max_rows)
+    small = stats if bounded is None else F.broadcast(bounded)
     left = rows.alias("rows")
     right = small.alias("stats")
     if null_safe:
