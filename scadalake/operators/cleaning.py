@@ -49,11 +49,13 @@ def impute_group_mean(
     df: DataFrame, key: str = TURBINE_ID, columns=MEASURES, max_broadcast_rows: int = 200_000
 ) -> DataFrame:
     """Fill NULLs of ``columns`` with the mean of their ``key`` group."""
-    return _impute(df, key, columns, max_broadcast_rows)[0]
+    return fill_group_means(df, key, columns, max_broadcast_rows)[0]
 
 
-def _impute(df: DataFrame, key: str, columns, max_broadcast_rows: int) -> tuple[DataFrame, bool]:
-    """(filled rows, whether the means were broadcast)."""
+def fill_group_means(
+    df: DataFrame, key: str = TURBINE_ID, columns=MEASURES, max_broadcast_rows: int = 200_000
+) -> tuple[DataFrame, bool]:
+    """(filled rows, whether the means were small enough to broadcast)."""
     means = group_means(df, key, columns)
     local = bounded_copy(means, max_broadcast_rows)
     joined = join_group_stats(
@@ -166,7 +168,7 @@ def stored_filled_readings(df: DataFrame, config: WarehouseConfig = DEFAULT) ->
     are too many to broadcast are the filled rows written as well.
     """
     distinct = storage.materialize(deduplicate(df, config.reading_columns), "distinct")
-    filled, broadcast = _impute(distinct, config.entity, config.measures, config.max_broadcast_rows)
+    filled, broadcast = fill_group_means(distinct, config.entity, config.measures, config.max_broadcast_rows)
     return filled if broadcast else storage.materialize(filled, "filled")
 
 
