@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from scadalake.config import TIMESTAMP
 
 # Leading date shapes accepted as an event date: yyyy, yyyy-M[M], yyyy-M[M]-d[d]
-# followed by the end of the text, a space or 'T'.
-DATE_PREFIX_PATTERN = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T]|$)|$)|$)"
+# followed by the end of the text, a space or 'T' (white space around the text
+# is allowed).
+DATE_PREFIX_PATTERN = r"^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T]|\s*$)|\s*$)|\s*$)"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -36,9 +37,10 @@ def trimmed(c) -> Column:
 
 def event_date(c=TIMESTAMP) -> Column:
     """The calendar date a timestamp text names, or NULL when it names none."""
-    text = trimmed(c)
-    # The pattern guards the shape; the cast checks the calendar (30 February
-    # and month 0 give NULL) and ignores everything after the date.
+    text = _col(c)
+    # The pattern guards the shape; the cast trims white space, checks the
+    # calendar (30 February and month 0 give NULL) and ignores everything
+    # after the date.
     return F.when(text.rlike(DATE_PREFIX_PATTERN), text.try_cast("date"))
 
 
@@ -48,12 +50,9 @@ def date_key(c=TIMESTAMP) -> Column:
 
 
 def format_date_key(d: Column) -> Column:
-    """``yyyyMMdd`` text of a date column."""
-    return F.concat(
-        F.lpad(F.year(d).cast("string"), 4, "0"),
-        F.lpad(F.month(d).cast("string"), 2, "0"),
-        F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
-    )
+    """``yyyyMMdd`` text of a date column (the pattern guarantees 4-digit years)."""
+    number = F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
+    return F.lpad(number.cast("string"), 8, "0")
 
 
 def unix_day(ts) -> Column:
