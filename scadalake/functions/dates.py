@@ -51,8 +51,7 @@ def date_key(c=TIMESTAMP) -> Column:
 
 def format_date_key(d: Column) -> Column:
     """``yyyyMMdd`` text of a date column (the pattern guarantees 4-digit years)."""
-    number = F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
-    return F.lpad(number.cast("string"), 8, "0")
+    return F.translate(d.cast("string"), "-", "")
 
 
 def unix_day(ts) -> Column:
