@@ -168,10 +168,24 @@ def stored_filled_readings(df: DataFrame, config: WarehouseConfig = DEFAULT) ->
     are too many to broadcast are the filled rows written as well.
     """
     distinct = storage.materialize(deduplicate(df, config.reading_columns), "distinct")
+    return fill_stored_distinct(distinct, config)
+
+
+def fill_stored_distinct(distinct: DataFrame, config: WarehouseConfig = DEFAULT) -> DataFrame:
+    """Fill already deduplicated, stored rows (see ``stored_filled_readings``)."""
     filled, broadcast = fill_group_means(distinct, config.entity, config.measures, config.max_broadcast_rows)
     return filled if broadcast else storage.materialize(filled, "filled")
 
 
+def clean_distinct(
+    distinct: DataFrame, config: WarehouseConfig = DEFAULT, fence_columns=None, count_last: bool = False
+) -> tuple[DataFrame, list[Fence]]:
+    """The silver transform of rows that are already distinct and stored."""
+    fence_columns = config.fence_columns if fence_columns is None else fence_columns
+    filled = fill_stored_distinct(distinct, config)
+    return drop_outliers(filled, fence_columns, config.iqr_multiplier, count_last)
+
+
 def clean(
     df: DataFrame, config: WarehouseConfig = DEFAULT, fence_columns=None, count_last: bool = False
 ) -> tuple[DataFrame, list[Fence]]:

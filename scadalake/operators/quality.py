@@ -117,10 +117,19 @@ class Audit:
         }
 
 
+def distinct_with_copies(df: DataFrame, columns=READING_COLUMNS) -> DataFrame:
+    """One row per distinct combination of ``columns`` with its number of copies."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def audit(df: DataFrame, columns=READING_COLUMNS, ranges=None) -> Audit:
     """All five checks in one action over ``df``."""
+    return audit_grouped(distinct_with_copies(df, columns), ranges)
+
+
+def audit_grouped(per_row: DataFrame, ranges=None) -> Audit:
+    """All five checks from distinct rows with their ``copies`` counts."""
     ranges = VALID_RANGES if ranges is None else ranges
-    per_row = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
     def weighted(condition):
         return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0)).cast("bigint")

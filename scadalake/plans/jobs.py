@@ -6,8 +6,10 @@
     before anything is written; when a row has a NULL critical field the job
     raises ``ValidationError`` and writes nothing. Every table is replaced in
     full, so a rerun after a stop leaves the same tables as one clean run.
-    Each layer is read back from its table before the next is derived: the
-    input is scanned twice (audit and bronze write) instead of once per action.
+    The input is scanned twice: once grouped on its five columns (the distinct
+    rows with their copy counts are written to the checkpoint folder and feed
+    both the audit and the silver transform) and once for the bronze write.
+    Each layer is read back from its table before the next is derived.
 
 ``compute_statistics``
     from the stored fact, publish the daily power summary and the two-sigma
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scadalake import storage
 from scadalake.config import (
     ANOMALY_TABLE,
     BRONZE_TABLE,
@@ -74,18 +77,46 @@ class WarehouseResult:
     fact: DataFrame
 
 
+def gate(readings: DataFrame, config: WarehouseConfig = DEFAULT) -> tuple[DataFrame, DataFrame, quality.Audit]:
+    """Group the readings once on their five columns, audit them, and stop on
+    critical NULLs.
+
+    Returns (distinct readings, report, audit). The distinct readings (with
+    their copy counts) are written to the checkpoint folder: the audit and the
+    silver transform both start from them, so the input is grouped only once.
+    Raises ``ValidationError`` before any table is written.
+    """
+    grouped = quality.distinct_with_copies(reading_columns(readings), config.reading_columns)
+    distinct = storage.materialize(grouped, "distinct")
+    result = quality.audit_grouped(distinct, config.valid_ranges)
+    report = quality.report_frame(readings.sparkSession, result)
+    if not result.passed:
+        raise quality.ValidationError(result, report)
+    return distinct.drop("copies"), report, result
+
+
 def publish_bronze(readings: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT):
     """Gate and write the bronze table; returns (bronze table, report, audit)."""
-    bronze = reading_columns(readings)
-    _, report, result = quality.validate(bronze)
-    store.write(report, QUALITY_TABLE)
-    store.write(bronze, BRONZE_TABLE, partition_by=config.partition_by)
+    _, report, result = gate(readings, config)
+    _write_bronze(readings, report, store, config)
     return store.read(BRONZE_TABLE, READING_SCHEMA), report, result
 
 
-def publish_silver(bronze: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT):
-    """Clean bronze into the silver table; returns (silver table, fences)."""
-    silver, fences = cleaning.clean(bronze, config)
+def _write_bronze(readings: DataFrame, report: DataFrame, store: TableStore, config: WarehouseConfig) -> None:
+    store.write(report, QUALITY_TABLE)
+    store.write(reading_columns(readings), BRONZE_TABLE, partition_by=config.partition_by)
+
+
+def publish_silver(bronze: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT, distinct: DataFrame | None = None):
+    """Clean bronze into the silver table; returns (silver table, fences).
+
+    ``distinct`` (the stored distinct rows of bronze, from ``gate``) saves
+    grouping bronze again.
+    """
+    if distinct is None:
+        silver, fences = cleaning.clean(bronze, config)
+    else:
+        silver, fences = cleaning.clean_distinct(distinct, config)
     store.write(silver, SILVER_TABLE, partition_by=config.partition_by)
     return store.read(SILVER_TABLE, READING_SCHEMA), fences
 
@@ -101,8 +132,10 @@ def publish_gold(silver: DataFrame, store: TableStore) -> DataFrame:
 
 def build_warehouse(readings: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT) -> WarehouseResult:
     """Bronze, silver and gold from raw readings (see the module notes)."""
-    bronze, report, result = publish_bronze(readings, store, config)
-    silver, fences = publish_silver(bronze, store, config)
+    distinct, report, result = gate(readings, config)
+    _write_bronze(readings, report, store, config)
+    bronze = store.read(BRONZE_TABLE, READING_SCHEMA)
+    silver, fences = publish_silver(bronze, store, config, distinct)
     fact = publish_gold(silver, store)
     return WarehouseResult(result, report, fences, fact)
 

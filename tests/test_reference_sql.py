@@ -14,6 +14,7 @@ import duckdb
 import pytest
 
 from scadalake.plans import gold, landing, models, quality, silver, statistics
+from scadalake.plans.sql_common import with_fact
 from tests.conftest import close_rows
 
 MODULES = (quality, silver, gold, statistics, models, landing)
@@ -43,3 +44,13 @@ def test_query_matches_reference_sql(spark, data_root, folder, module, name):
     ref = _duck(data_dir).sql(getattr(module, name.upper() + "_SQL"))
     assert df.columns == ref.columns
     assert close_rows(df.collect(), ref.fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_published_fact_equals_reference_fact(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    fact = gold.warehouse_job(spark, data_dir)
+    assert fact.where("record_sid IS NULL").count() == 0
+    assert fact.select("record_sid").distinct().count() == fact.count()
+    ref = _duck(data_dir).sql(with_fact("SELECT * FROM fact"))
+    assert close_rows(fact.drop("record_sid").collect(), ref.fetchall())
