@@ -8,10 +8,11 @@ from scadalake.sources.readings import (
     reading_columns,
     typed_readings,
 )
-from scadalake.sources.tables import TableStore
+from scadalake.sources.tables import CatalogTableStore, TableStore
 
 __all__ = [
     "READING_SCHEMA",
+    "CatalogTableStore",
     "TableStore",
     "audit_landing_lines",
     "field_count",

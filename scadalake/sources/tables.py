@@ -74,3 +74,61 @@ class TableStore:
             return True
         except AnalysisException:
             return False
+
+
+class CatalogTableStore(TableStore):
+    """Tables registered in the session catalog as ``<database>.<name>``.
+
+    Writes use ``saveAsTable`` (full replacement) or ``insertInto`` with
+    dynamic partition overwrite (replacing only the partitions present);
+    reads use ``spark.table``. The catalog decides where the files live.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, table_format: str = "parquet"):
+        super().__init__(spark, database, table_format)
+        self.database = database
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def path(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: tuple | list = (),
+        mode: str = "overwrite",
+        replace_partitions: bool = False,
+    ) -> None:
+        partition_by = list(partition_by)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
+        table = self.path(name)
+        if self.exists(name) and (replace_partitions or mode == "append"):
+            # insertInto binds by position, so align the columns to the table.
+            columns = self.spark.table(table).columns
+            if not replace_partitions:
+                df.select(*columns).write.insertInto(table)
+                return
+            # Catalog inserts take the overwrite mode from the session only.
+            key = "spark.sql.sources.partitionOverwriteMode"
+            previous = self.spark.conf.get(key)
+            self.spark.conf.set(key, "dynamic")
+            try:
+                df.select(*columns).write.insertInto(table, overwrite=True)
+            finally:
+                self.spark.conf.set(key, previous)
+            return
+        writer = df.write.format(self.table_format).mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(table)
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        df = self.spark.table(self.path(name))
+        if schema is not None:
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.path(name))
