@@ -23,6 +23,9 @@ from scadalake.config import TIMESTAMP
 # is allowed).
 DATE_PREFIX_PATTERN = r"^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T]|\s*$)|\s*$)|\s*$)"
 
+# Wall-clock time after the date: ' ' or 'T', then HH:mm:ss.
+CLOCK_PATTERN = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})"
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -54,6 +57,15 @@ def format_date_key(d: Column) -> Column:
     return F.translate(d.cast("string"), "-", "")
 
 
+def seconds_of_day(c=TIMESTAMP) -> Column:
+    """Seconds since midnight of the wall-clock time written after the date
+    (offsets ignored); NULL when the text holds no valid time of day."""
+    text = _col(c)
+    hour, minute, second = [F.regexp_extract(text, CLOCK_PATTERN, i).try_cast("int") for i in (1, 2, 3)]
+    valid = (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(valid, hour * 3600 + minute * 60 + second)
+
+
 def unix_day(ts) -> Column:
     """Days since 1970-01-01 of an instant, counted in UTC."""
     return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scadalake.config import DAY_KEYS, POWER_OUTPUT, SIGMA_MULTIPLIER, TIMESTAMP, TURBINE_ID, WIND_SPEED
-from scadalake.functions.dates import date_key, event_date, format_date_key, load_date
+from scadalake.functions.dates import date_key, event_date, format_date_key, load_date, seconds_of_day
 
 
 def daily_summary(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT) -> DataFrame:
@@ -241,3 +241,25 @@ def approx_daily_median(raw: DataFrame, measure: str = POWER_OUTPUT, accuracy: i
             F.percentile_approx(measure, 0.5, accuracy).alias("approx_median"),
         )
     )
+
+
+def availability(fact: DataFrame, slot_minutes: int = 10) -> DataFrame:
+    """Per turbine-day: rows, occupied time slots and their share of the day.
+
+    A slot is a ``slot_minutes`` interval of the wall-clock day; it is occupied
+    when a dated fact row's time of day falls in it (rows without a valid time
+    of day occupy none). Slots are counted by a two-level aggregation, so a
+    high-rate logger only adds map-side work.
+    """
+    per_day = 24 * 60 // slot_minutes
+    slots = (
+        fact.where(F.col("date_key").isNotNull())
+        .select(TURBINE_ID, "date_key", F.floor(seconds_of_day(TIMESTAMP) / (slot_minutes * 60)).cast("int").alias("slot"))
+        .groupBy(TURBINE_ID, "date_key", "slot")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        slots.groupBy(TURBINE_ID, "date_key")
+        .agg(F.sum("rows").alias("rows"), F.count("slot").alias("slots"))
+        .withColumn("availability", F.col("slots") / F.lit(float(per_day)))
+    )

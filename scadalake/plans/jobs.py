@@ -25,7 +25,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scadalake import storage
@@ -179,11 +178,3 @@ def train_models(store: TableStore, model_root: str, config: WarehouseConfig = D
         ("logistic", *ml.coefficients(logistic), train_rows),
     ]
     return store.spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
-
-
-def fact_without_key(fact: DataFrame) -> DataFrame:
-    return fact.drop("record_sid")
-
-
-def dated(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("date_key").isNotNull())

@@ -36,8 +36,6 @@ MANIFEST_TABLE = "landing_manifest"
 INGEST_BRONZE_TABLE = "bronze_landing"
 QUARANTINE_TABLE = "landing_quarantine"
 
-GATE_SCHEMA = "check string, severity string, failed_rows bigint, passed boolean"
-
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: header, whether it is standard, data/short/long lines."""

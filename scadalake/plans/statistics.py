@@ -139,3 +139,25 @@ def statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATISTICS_JOB_SQL = DAILY_SUMMARY_SQL
+
+
+def turbine_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each turbine-day's ten-minute slots holding a fact reading."""
+    return analytics.availability(data.fact_rows(spark, data_dir))
+
+
+TURBINE_AVAILABILITY_SQL = with_fact(
+    """, timed AS (
+  SELECT turbine_id, date_key,
+         TRY_CAST(regexp_extract(timestamp, '^\\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})', 1) AS INTEGER) AS h,
+         TRY_CAST(regexp_extract(timestamp, '^\\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})', 2) AS INTEGER) AS m,
+         TRY_CAST(regexp_extract(timestamp, '^\\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})', 3) AS INTEGER) AS s
+  FROM fact WHERE date_key IS NOT NULL),
+slotted AS (
+  SELECT turbine_id, date_key,
+         CASE WHEN h < 24 AND m < 60 AND s < 60 THEN CAST(floor((h * 3600 + m * 60 + s) / 600) AS INTEGER) END AS slot
+  FROM timed)
+SELECT turbine_id, date_key, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT slot) AS BIGINT) AS slots,
+       count(DISTINCT slot) / 144.0 AS availability
+FROM slotted GROUP BY turbine_id, date_key"""
+)
