@@ -13,7 +13,8 @@ committed, in date order, and merge them into their tables:
 ``merge_latest``
     upsert rows into a table holding the latest delivered version of each
     (turbine, timestamp text): the version with the greatest load instant,
-    then the greatest source file. The table is partitioned by event day and
+    then the greatest source file (then, deterministically, the greatest
+    measures, a value beating NULL). The table is partitioned by event day and
     a merge rewrites only the days its rows touch.
 ``merge_daily_summary``
     keep the distinct five-column readings seen so far (partitioned by event
@@ -180,7 +181,9 @@ def merge_latest(batch: DataFrame, store: TableStore) -> None:
     if store.exists(LATEST_TABLE):
         current = store.read(LATEST_TABLE, LATEST_SCHEMA).where(_day_filter(days))
         merged = current.unionByName(incoming)
-    order = F.struct("load_ts", "source_file")
+    # Latest load, then greatest source file; versions still tied are ordered
+    # by their measures (a value beats NULL) so the pick is deterministic.
+    order = F.struct("load_ts", "source_file", *MEASURES)
     latest = (
         merged.groupBy(TURBINE_ID, TIMESTAMP)
         .agg(F.max_by(F.struct(*LATEST_COLUMNS, "date_key"), order).alias("v"))
@@ -340,7 +343,10 @@ BRONZE_INCREMENTAL_LOAD_SQL = (
 SILVER_UPSERT_LATEST_SQL = """
 SELECT turbine_id, timestamp, wind_speed, wind_direction, power_output, source_file, load_ts
 FROM turbine_readings
-QUALIFY row_number() OVER (PARTITION BY turbine_id, timestamp ORDER BY load_ts DESC, source_file DESC) = 1
+QUALIFY row_number() OVER (
+  PARTITION BY turbine_id, timestamp
+  ORDER BY load_ts DESC, source_file DESC, wind_speed DESC NULLS LAST, wind_direction DESC NULLS LAST,
+           power_output DESC NULLS LAST) = 1
 """
 
 INCREMENTAL_DAILY_SUMMARY_SQL = f"""
