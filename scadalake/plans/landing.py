@@ -24,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scadalake import storage
 from scadalake.config import DEFAULT, READING_COLUMNS, TURBINE_ID, WarehouseConfig
 from scadalake.functions.checks import critical_null
 from scadalake.operators import quality
@@ -74,7 +75,10 @@ def warehouse_from_landing(
     Raises ``quality.ValidationError`` (carrying the report) before writing
     anything when a row has a NULL critical field.
     """
-    return jobs.build_warehouse(scan_landing(spark, landing_root), store, config)
+    # CSV parsing is the costly part of a text scan: parse once into the
+    # checkpoint folder, then the gate and the bronze write read Parquet.
+    readings = storage.materialize(scan_landing(spark, landing_root), "landing-rows")
+    return jobs.build_warehouse(readings, store, config)
 
 
 def _landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -109,7 +113,7 @@ def ingest_landing_files(
 
     rows = read_readings_csv(spark, landing_root, with_file_path=True)
     rows = rows.withColumn("file_name", relative_file_name(F.col("file_path"), landing_root)).drop("file_path")
-    rows = rows.join(files.select("file_name"), "file_name", "left_semi")
+    rows = storage.materialize(rows.join(files.select("file_name"), "file_name", "left_semi"), "landing-rows")
 
     per_file = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_rows"),
