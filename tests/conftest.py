@@ -51,8 +51,15 @@ def small_dir(data_root) -> str:
 def close_rows(actual, expected, tol=1e-9) -> bool:
     """Multiset equality of row tuples, floats compared with tolerance."""
 
+    def rounded(v):
+        if isinstance(v, float) and not math.isnan(v):
+            return round(v, 3)
+        if isinstance(v, (list, tuple)):
+            return tuple(rounded(x) for x in v)
+        return v
+
     def key(row):
-        return repr(tuple(round(v, 3) if isinstance(v, float) and not math.isnan(v) else v for v in row))
+        return repr(tuple(rounded(v) for v in row))
 
     def same(x, y):
         if isinstance(x, float) and isinstance(y, float):
