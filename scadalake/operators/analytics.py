@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scadalake.config import DAY_KEYS, POWER_OUTPUT, SIGMA_MULTIPLIER, TIMESTAMP, TURBINE_ID, WIND_SPEED
 from scadalake.functions.dates import date_key, event_date, format_date_key, load_date, seconds_of_day
+from scadalake.operators.joins import join_group_stats
 
 
 def daily_summary(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT) -> DataFrame:
@@ -263,3 +264,24 @@ def availability(fact: DataFrame, slot_minutes: int = 10) -> DataFrame:
         .agg(F.sum("rows").alias("rows"), F.count("slot").alias("slots"))
         .withColumn("availability", F.col("slots") / F.lit(float(per_day)))
     )
+
+
+def power_curve_residuals(
+    fact: DataFrame, speed: str = WIND_SPEED, measure: str = POWER_OUTPUT, max_broadcast_rows: int = 200_000
+) -> DataFrame:
+    """Per turbine-day: rows, mean and sample deviation of each dated reading's
+    power minus its turbine's mean power in the same 1 m/s speed bin.
+
+    The curve (one row per turbine and bin, over all fact rows) is joined back
+    with a size-checked broadcast; a drifting mean flags a degrading turbine.
+    """
+    binned = fact.withColumn("speed_bin", F.floor(F.col(speed)).cast("int"))
+    curve = binned.groupBy(TURBINE_ID, "speed_bin").agg(F.avg(measure).alias("__curve"))
+    dated = binned.where(F.col("date_key").isNotNull()).select(TURBINE_ID, "date_key", "speed_bin", measure)
+    joined = join_group_stats(dated, curve, [TURBINE_ID, "speed_bin"], how="inner", max_rows=max_broadcast_rows)
+    residual = F.col(measure) - F.col("__curve")
+    return joined.groupBy(TURBINE_ID, "date_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(residual).alias("mean_residual"),
+        F.stddev_samp(residual).alias("stddev_residual"),
+    )

@@ -161,3 +161,19 @@ SELECT turbine_id, date_key, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTIN
        count(DISTINCT slot) / 144.0 AS availability
 FROM slotted GROUP BY turbine_id, date_key"""
 )
+
+
+def power_curve_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per turbine-day spread of power around the turbine's power curve."""
+    return analytics.power_curve_residuals(data.fact_rows(spark, data_dir))
+
+
+POWER_CURVE_RESIDUALS_SQL = with_fact(
+    """, curve AS (
+  SELECT turbine_id, CAST(floor(wind_speed) AS INTEGER) AS speed_bin, avg(power_output) AS c
+  FROM fact GROUP BY 1, 2)
+SELECT f.turbine_id, f.date_key, CAST(count(*) AS BIGINT) AS rows, avg(f.power_output - c.c) AS mean_residual,
+       stddev_samp(f.power_output - c.c) AS stddev_residual
+FROM fact f JOIN curve c ON f.turbine_id = c.turbine_id AND CAST(floor(f.wind_speed) AS INTEGER) = c.speed_bin
+WHERE f.date_key IS NOT NULL GROUP BY 1, 2"""
+)
