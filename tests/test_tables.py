@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
 
-from scadalake.plans import jobs
+from scadalake.plans import incremental, jobs
 from scadalake.sources.readings import READING_SCHEMA
 from scadalake.sources.tables import CatalogTableStore, TableStore
+from tests.conftest import close_rows
 
 ROWS = [
     (f"2024-01-0{d} 00:00:00", t, float(d + t), 90.0, float(10 * d))
@@ -46,3 +48,14 @@ def test_warehouse_job_runs_on_either_store(spark, store, tmp_path):
     assert result.fact.count() == 14
     summary, _ = jobs.compute_statistics(store)
     assert summary.count() == 14
+
+
+def test_latest_version_merge_is_the_same_on_both_stores(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "turbine_readings.parquet"))
+    dates = incremental.pending_dates(raw, None)
+    results = []
+    for store in (TableStore(spark, str(tmp_path / "p")), CatalogTableStore(spark, f"merge_{uuid.uuid4().hex[:8]}")):
+        incremental.merge_latest(incremental.rows_loaded_between(raw, dates[0], dates[6]), store)
+        incremental.merge_latest(incremental.rows_loaded_between(raw, dates[4], dates[12]), store)
+        results.append(incremental.latest_readings(store).collect())
+    assert close_rows(results[0], results[1])
