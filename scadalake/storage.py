@@ -10,6 +10,8 @@ cached blocks, never the written result.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +22,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Uses ``spark.checkpoint.dir`` (or a folder already set on the context).
-    Only when neither is set does it fall back to a folder below the
-    session's warehouse directory, and it registers that folder so RDD
-    checkpoints land there too.
+    When neither is set, a local session gets a folder below its warehouse
+    directory; on a cluster that is an error, since a default folder would lie
+    on the driver's machine, where executors can't read it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,6 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(_CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError(f"{_CHECKPOINT_CONF} must name a folder that all executors share")
         configured = warehouse_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -41,8 +45,11 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, label: str) -> str:
-    """A fresh, unused folder below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/scadalake/{label}-{uuid.uuid4().hex}"
+    """A fresh, unused folder below the checkpoint root; it goes when the session's JVM ends."""
+    location = f"{checkpoint_root(spark)}/scadalake/{label}-{uuid.uuid4().hex}"
+    path, files = _hadoop_path(spark, location)
+    files.deleteOnExit(path)
+    return location
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
@@ -54,9 +61,50 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     The returned DataFrame has a short lineage (a Parquet scan), so each
-    further action scans the written columns only.
+    further action scans the written columns only. The copy stays until the
+    session ends; ``Scratch`` keeps copies for a shorter time.
     """
-    spark = df.sparkSession
-    path = new_location(spark, label)
+    path = new_location(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, deleted together when the job is done."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.locations: list[str] = []
+
+    def location(self, label: str) -> str:
+        """A fresh folder that is deleted with this scratch space."""
+        self.locations.append(new_location(self.spark, label))
+        return self.locations[-1]
+
+    def table(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` once and read it back; the copy lasts as long as this scratch space."""
+        path = self.location(label)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Delete every folder handed out so far."""
+        while self.locations:
+            path, files = _hadoop_path(self.spark, self.locations.pop())
+            files.delete(path, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space for a ``with`` block; its tables go at the end, also after an error."""
+    space = Scratch(spark)
+    try:
+        yield space
+    finally:
+        space.clear()
+
+
+def _hadoop_path(spark: SparkSession, location: str):
+    """A location as a Hadoop path, with the file system it lies in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
