@@ -6,17 +6,37 @@ Each function takes (spark, data_dir) and covers the whole table it reads:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scadalake import storage
-from scadalake.llm import phrase_index, quality_divergence
+from scadalake.llm import jaccard_groups, phrase_index, quality_divergence, sentencepiece_codec
+from scadalake.llm.pieces import Pieces
+
+# The vocabulary file of the token queries, in the folder that TOKENIZER_DIR names.
+VOCABULARY = "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def _vocabulary() -> Pieces:
+    return Pieces.read(f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY}")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text again."""
+    pieces = _vocabulary()
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = docs.withColumn("piece_ids", sentencepiece_codec.encode(F.col("text"), pieces))
+    decoded = encoded.withColumn("decoded", sentencepiece_codec.decode(F.col("piece_ids"), pieces))
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("round_trip"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, language distances and quality verdict of every document."""
     docs = _read(spark, data_dir, "documents")
@@ -40,3 +60,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose sets of four-word shingles are at least 85 % alike, by connected group."""
+    with storage.scratch(spark) as scratch:
+        found = storage.materialize(jaccard_groups.similar_groups(_read(spark, data_dir, "documents"), scratch), "similar-groups")
+    return found.select(F.col("key").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
