@@ -17,30 +17,39 @@ import pyarrow.fs
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
+_SLOTS = 1 << 20
 _NEVER = np.iinfo(np.int64).max
 _BASE = np.uint64(0xD1342543DE82EF95)
 
 
 class SortedKeys:
-    """Sorted 64-bit keys with a value each, behind a filter that turns most misses away."""
+    """Sorted 64-bit keys with a value each. The first 20 bits of a key lead to its neighbourhood."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
+        keys = self._spread(keys)
         order = np.argsort(keys)
-        self.keys, self.values = keys[order].astype(np.uint64), values[order]
-        self.seen = np.zeros(1 << 20, dtype=bool)
-        self.seen[self._bucket(self.keys)] = True
+        self.keys, self.values = keys[order], values[order]
+        self.begins = np.searchsorted(self.keys >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64)).astype(np.int32)
 
     @staticmethod
-    def _bucket(keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+    def _spread(keys: np.ndarray) -> np.ndarray:
+        return keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places in ``wanted`` (as a flat array) that hold a key, and the keys' values."""
-        wanted = wanted.ravel()
-        maybe = np.flatnonzero(self.seen[self._bucket(wanted)])
-        at = np.searchsorted(self.keys, wanted[maybe]).clip(max=len(self.keys) - 1)
-        right = self.keys[at] == wanted[maybe]
-        return maybe[right], self.values[at[right]]
+        wanted = self._spread(wanted.ravel())
+        bucket = (wanted >> np.uint64(44)).astype(np.int32)
+        at, end = self.begins[bucket], self.begins[bucket + 1]
+        place = np.flatnonzero(at < end)
+        at, end, wanted = at[place], end[place], wanted[place]
+        places, values = [], []
+        while len(place):
+            right = self.keys[at] == wanted
+            places.append(place[right])
+            values.append(self.values[at[right]])
+            more = np.flatnonzero(~right & (at + 1 < end))
+            place, at, end, wanted = place[more], at[more] + 1, end[more], wanted[more]
+        return np.concatenate(places or [place]), np.concatenate(values or [self.values[:0]])
 
 
 @dataclass(frozen=True)
@@ -83,11 +92,20 @@ class Pieces:
             byte_ids=np.flatnonzero(of_kind == kinds.BYTE),
         )
 
+    def prepare(self) -> None:
+        """Build the lookup tables now, so that they are shipped along."""
+        _ = self.keys, self.merges and self._joint_times
+
     @property
     def unknown(self) -> int:
         """The id that stands for a character without a piece."""
         return len(self.texts)
 
+    @property
+    def nothing(self) -> int:
+        """The id that stands before the first piece of a word."""
+        return -1
+
     @cached_property
     def path_scores(self) -> np.ndarray:
         """What each id adds to a path; merge models have one path only."""
@@ -142,18 +160,36 @@ class Pieces:
 
     @cached_property
     def keys(self) -> SortedKeys:
-        """The hashes of the pieces that a search may find, with their ids."""
+        """The hashes of the pieces that a search may find, with their ids, and of all their beginnings, with -1."""
         usable = self.searchable & ~(self.merges and self._merge_tree[0][:-1] < 0)
-        ids = np.flatnonzero(usable)
-        hashes = np.array([piece_hash(self.texts[place]) for place in ids], dtype=np.uint64)
-        return SortedKeys(hashes, ids)
+        ids = {text[:size]: -1 for text, ok in zip(self.texts, usable) if ok for size in range(1, len(text))}
+        ids |= {text: place for place, (text, ok) in enumerate(zip(self.texts, usable)) if ok}
+        return SortedKeys(np.array([piece_hash(text) for text in ids], dtype=np.uint64), np.array(list(ids.values()), dtype=np.int32))
 
     @cached_property
     def longest(self) -> int:
         """The most characters that a piece has."""
         return max((len(text) for text, ok in zip(self.texts, self.searchable) if ok), default=1)
 
+    @cached_property
+    def _answers(self) -> tuple[np.ndarray, np.ndarray]:
+        """What ``may_join`` said last about the pairs of each slot."""
+        return np.full(_SLOTS, -1, dtype=np.int64), np.zeros(_SLOTS, dtype=bool)
+
     def may_join(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether two pieces may be neighbours; answers are remembered."""
+        pairs, answers = self._answers
+        pair = first.astype(np.int64) * (len(self.texts) + 1) + second
+        slot = (pair * 0x9E3779B1) % _SLOTS
+        result = answers[slot]
+        new = np.flatnonzero(pairs[slot] != pair)
+        if len(new):
+            result[new] = self._stay_apart(first[new], second[new])
+            # Of several pairs for one slot the last stays, in both arrays alike.
+            pairs[slot[new]], answers[slot[new]] = pair[new], result[new]
+        return result
+
+    def _stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether merging the characters of two neighbours leaves both pieces as they are.
 
         Going back in time from the finished pieces, each step undoes the later
@@ -162,9 +198,8 @@ class Pieces:
         before what either of them was merged into, the leftmost first.
         """
         result = np.ones(len(first), dtype=bool)
-        if not self.merges:
-            return result
         time, left, right = self._merge_tree
+        first, second = first.astype(np.int64), second.astype(np.int64)
         rows = np.arange(len(first))
         until_first = np.full(len(first), _NEVER)
         until_second = until_first.copy()

@@ -30,11 +30,12 @@ def _vocabulary() -> Pieces:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text again."""
     pieces = _vocabulary()
-    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("piece_ids", sentencepiece_codec.encode(F.col("text"), pieces))
-    decoded = encoded.withColumn("decoded", sentencepiece_codec.decode(F.col("piece_ids"), pieces))
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("round_trip"))
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, data_dir, "documents").select("doc_id", sentencepiece_codec.encode(text, pieces).alias("piece_ids"), F.md5(text).alias("digest"))
+    # Written in between, so that no executor runs the workers of both directions at once.
+    encoded = storage.materialize(docs, "piece-ids")
+    decoded = sentencepiece_codec.decode(F.col("piece_ids"), pieces)
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.md5(decoded) == F.col("digest")).alias("round_trip"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

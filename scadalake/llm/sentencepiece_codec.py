@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from scadalake.llm.pieces import SPACE, Pieces, hash_powers, prefix_hashes
 from scadalake.llm.text import Slab, slabs
 
-_CHARACTERS_AT_ONCE = 1_000_000
-_MOST_KNOWN_WORDS = 2_000_000
-_IDS_AT_ONCE = 1_000_000
+_CHARACTERS_AT_ONCE = 250_000
+_MOST_KNOWN_WORDS = 1_000_000
+_IDS_AT_ONCE = 250_000
 _IS_SPACE = np.arange(256) == 0x20
 
 
@@ -33,24 +33,29 @@ def best_paths(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     powers = hash_powers(pieces.longest)
     hashes = prefix_hashes(codes)
     score = np.zeros((words, length + 1), dtype=np.float32)
-    last = np.full((words, length + 1), pieces.unknown, dtype=np.int64)
-    size = np.zeros((words, length + 1), dtype=np.int64)
+    last = np.full((words, length + 1), pieces.nothing, dtype=np.int32)
+    size = np.zeros((words, length + 1), dtype=np.int32)
+    every = np.arange(words)
+    # Substrings that begin a piece: only these can become one as the words advance.
+    live_row = live_start = np.empty(0, dtype=np.int64)
     for end in range(1, length + 1):
         sizes = np.arange(min(end, pieces.longest), 0, -1)
-        endings = hashes[:, end, None] - hashes[:, end - sizes] * powers[sizes]
-        piece = np.full(endings.shape, pieces.unknown)
-        at, ids = pieces.keys.find(endings)
-        piece.ravel()[at] = ids
+        live_row = np.concatenate([live_row, every])
+        live_start = np.concatenate([live_start, np.full(words, end - 1)])
+        substrings = hashes[live_row, end] - hashes[live_row, live_start] * powers[end - live_start]
+        at, ids = pieces.keys.find(substrings)
+        live_row, live_start = live_row[at], live_start[at]
+        whole = ids >= 0
+        piece = np.full((words, len(sizes)), pieces.unknown, dtype=np.int32)
+        piece[live_row[whole], live_start[whole] - (end - sizes[0])] = ids[whole]
+        growing = end - live_start < pieces.longest
+        live_row, live_start = live_row[growing], live_start[growing]
         found = piece != pieces.unknown
         found[:, -1] = True
-        row, column = np.nonzero(found)
-        before = end - sizes[column]
-        inner = np.flatnonzero(before > 0)
-        joins = pieces.may_join(last[row[inner], before[inner]], piece[row[inner], column[inner]])
-        found[row[inner], column[inner]] = joins
+        if pieces.merges:
+            _keep_the_right_one(pieces, found, piece, last[:, end - sizes])
         total = np.where(found, score[:, end - sizes] + pieces.path_scores[piece], -np.inf)
         best = total.argmax(axis=1)
-        every = np.arange(words)
         score[:, end] = total[every, best]
         last[:, end] = piece[every, best]
         size[:, end] = sizes[best]
@@ -67,6 +72,24 @@ def best_paths(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return row[order], start[order], piece[order]
 
 
+def _keep_the_right_one(pieces: Pieces, found: np.ndarray, piece: np.ndarray, before: np.ndarray) -> None:
+    """Leave in each row of ``found`` the one ending that may follow the piece before it.
+
+    Endings are tried from the longest on, which is nearly always the right one.
+    """
+    row = np.arange(len(found))
+    while len(row):
+        column = found[row].argmax(axis=1)
+        # An ending that is the whole word so far follows nothing.
+        right = (column == 0) & (before[row, 0] == pieces.nothing)
+        rest = np.flatnonzero(~right)
+        right[rest] = pieces.may_join(before[row[rest], column[rest]], piece[row[rest], column[rest]])
+        found[row[right]] = False
+        found[row[right], column[right]] = True
+        found[row[~right], column[~right]] = False
+        row = row[~right]
+
+
 def gather(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The indices start, start + 1, ... of every run, one run after the other."""
     return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
@@ -197,7 +220,8 @@ def _spelled(pieces: Pieces, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
 
 
 def encode(text: Column, pieces: Pieces) -> Column:
-    """The piece ids of a text column, as array<int>."""
+    """The piece ids of a text column, as array<int>; a null or empty text has none."""
+    pieces.prepare()
 
     @F.arrow_udf("array<int>")
     def encoder(texts: pa.Array) -> pa.Array:
