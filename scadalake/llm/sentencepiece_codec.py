@@ -15,10 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scadalake.llm.pieces import SPACE, Pieces, hash_powers, prefix_hashes
-from scadalake.llm.text import Slab, slabs
+from scadalake.llm.text import Slab, gather, slabs
 
+_TEXTS_AT_ONCE = 1_000
+_SLAB_BYTES = 1_000_000
 _CHARACTERS_AT_ONCE = 250_000
-_MOST_KNOWN_WORDS = 1_000_000
+_MOST_KNOWN_WORDS = 500_000
 _IDS_AT_ONCE = 250_000
 _IS_SPACE = np.arange(256) == 0x20
 
@@ -90,11 +92,6 @@ def _keep_the_right_one(pieces: Pieces, found: np.ndarray, piece: np.ndarray, be
         row = row[~right]
 
 
-def gather(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The indices start, start + 1, ... of every run, one run after the other."""
-    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
-
-
 class WordIds:
     """The piece ids of words met so far, found by the hash of the word's bytes.
 
@@ -176,22 +173,26 @@ class WordIds:
 
 def encode_texts(words: WordIds, texts: pa.Array) -> pa.ListArray:
     """The piece ids of each text; a null or empty text has none."""
-    texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
-    led = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
     parts = []
-    for slab in slabs(led):
-        spaces = slab.spans(_IS_SPACE)
-        # A word lasts from the first of its leading spaces to the next space or the text's end.
-        last = np.append(spaces.text[1:] != spaces.text[:-1], True) if len(spaces) else np.empty(0, dtype=bool)
-        end = np.where(last, slab.bounds[spaces.text + 1], np.append(spaces.start[1:], 0)[: len(spaces)])
-        at = words.look_up(slab, spaces.start, end)
-        ids = words.ids[gather(words.first[at], words.size[at])]
-        per_text = np.bincount(spaces.text, weights=words.size[at], minlength=slab.count).astype(np.int64)
-        offsets = np.concatenate([[0], np.cumsum(per_text)]).astype(np.int32)
-        parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)))
+    for row in range(0, len(texts), _TEXTS_AT_ONCE):
+        own = pc.replace_substring(texts.slice(row, _TEXTS_AT_ONCE).fill_null(""), SPACE, " ")
+        led = pc.if_else(pc.equal(own, ""), "", pc.binary_join_element_wise(" ", own, ""))
+        parts += [_encode_slab(words, slab) for slab in slabs(led, _SLAB_BYTES)]
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
+def _encode_slab(words: WordIds, slab: Slab) -> pa.ListArray:
+    spaces = slab.spans(_IS_SPACE)
+    # A word lasts from the first of its leading spaces to the next space or the text's end.
+    last = np.append(spaces.text[1:] != spaces.text[:-1], True) if len(spaces) else np.empty(0, dtype=bool)
+    end = np.where(last, slab.bounds[spaces.text + 1], np.append(spaces.start[1:], 0)[: len(spaces)])
+    at = words.look_up(slab, spaces.start, end)
+    ids = words.ids[gather(words.first[at], words.size[at])]
+    per_text = np.bincount(spaces.text, weights=words.size[at], minlength=slab.count).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(per_text)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+
+
 def decode_ids(pieces: Pieces, ids: pa.ListArray) -> pa.Array:
     """The texts of lists of piece ids; null and empty lists give an empty text.
 
@@ -201,13 +202,13 @@ def decode_ids(pieces: Pieces, ids: pa.ListArray) -> pa.Array:
     lengths = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
     flat = pc.list_flatten(ids).fill_null(-1).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths, dtype=np.int64)
-    result, first = [], 0
+    result, first = [pa.array([], pa.string())], 0
     while first < len(lengths):
         done = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, done + _IDS_AT_ONCE, side="right")))
-        result += _spelled(pieces, flat[done : ends[last - 1]], lengths[first:last])
+        result.append(pa.array(_spelled(pieces, flat[done : ends[last - 1]], lengths[first:last]), pa.string()))
         first = last
-    return pa.array(result, pa.string())
+    return pa.concat_arrays(result)
 
 
 def _spelled(pieces: Pieces, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
