@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from scadalake.llm.html_tree import Element, parse
-from scadalake.storage import Scratch
 
 # Elements that never belong to an article, and words that mark such elements in class, id or role.
 BOILERPLATE_TAGS = frozenset("aside dialog fieldset footer form head menu nav".split())
@@ -250,14 +249,14 @@ def _as_batch(found: dict[str, Wrapper]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(rows, pa.string())], ["site", "wrapper"])
 
 
-def extract_articles(pages: DataFrame, scratch: Scratch, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
+def extract_articles(pages: DataFrame, wrappers: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
     """The pages' columns except the HTML, and the main text as column ``text``.
 
+    ``wrappers`` is what ``infer_wrappers`` gave for these or other pages of
+    the same sites; write it to a table first, since it is built from all pages.
     Pages without HTML have an empty text. Pages without a usable URL count as
     one site. A column that is already called ``text`` is replaced.
     """
-    wrappers = scratch.table(infer_wrappers(pages, url, page), "wrappers")
-
     @F.arrow_udf("string")
     def extract(html: pa.Array, wrapper: pa.Array) -> pa.Array:
         known: dict[str | None, tuple] = {None: (None, ())}

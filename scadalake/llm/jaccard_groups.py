@@ -9,8 +9,8 @@ threshold. The join is exact up to 64-bit hashes:
 3. Sets with the same prefix and size form one group. Groups meet where they
    share a prefix shingle, if their sizes and the shingle's places still allow
    the threshold.
-4. Of the groups that meet at a shingle, one is compared with all others first.
-   Afterwards only sets that aren't yet connected are compared, each pair of
+4. Each set is compared with one central set among those it meets first.
+   Afterwards only sets that aren't connected yet are compared, each pair of
    them, so a large family of copies costs little and no connection is lost.
 
 The order of the shingles decides only how much work there is, not the result.
@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scadalake.llm.components import connected_components
-from scadalake.llm.sentencepiece_codec import gather
-from scadalake.llm.text import NOT_WHITE_SPACE, Slab, counts, mix, slabs, windows
+from scadalake.llm.key_filter import may_hold
+from scadalake.llm.text import NOT_WHITE_SPACE, Slab, counts, gather, mix, slabs, windows
 from scadalake.storage import Scratch
 
 # No more shingles than this can each make up 1 / MOST_FREQUENT of all occurrences.
 MOST_FREQUENT = 500_000
-_PARTS = 64
-_FILTER_BITS = 1 << 23
+_PARTS = 256
+_PAIRS_AT_ONCE = 500
 
 
 def shingle_sets(slab: Slab, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +60,7 @@ def shingle_sets(slab: Slab, size: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], text[new]
 
 
-def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(docs: DataFrame, text: str, size: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that many texts hold, sorted by hash, with how many do.
 
     A shingle counts as frequent if it makes up 1 / MOST_FREQUENT of all
@@ -77,7 +77,7 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray
             rows = np.append(grams[often].view(np.int64), 0), np.append(times[often], 0), np.append(np.zeros(often.sum(), np.int64), total)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["gram", "times", "total"])
 
-    reported = docs.select(F.col(text).cast("string")).mapInArrow(report, "gram long, times long, total long")
+    reported = scratch.table(docs.select(F.col(text).cast("string")).mapInArrow(report, "gram long, times long, total long"), "frequent")
     per_gram = reported.groupBy("gram").agg(F.sum("times").alias("times"), F.sum("total").alias("total"))
     every = per_gram.agg(F.sum("total").alias("total"))
     limit = F.greatest(F.lit(20), F.col("every.total") / MOST_FREQUENT)
@@ -93,7 +93,7 @@ def _prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def set_table(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], key: str, text: str, size: int, percent: int) -> DataFrame:
-    """One row per text: key, set size, digest, prefix, and shingle counts by part of the hash range."""
+    """One row per text: key, set size, digests of set and prefix, the prefix, and shingle counts by part of the hash range."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,20 +111,22 @@ def set_table(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], key: str
                 prefix = np.where(sizes > 0, _prefix_sizes(sizes, percent), 0)
                 first = grams[order][gather(ends - sizes, prefix)].view(np.int64)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32))
-                part = (grams >> np.uint64(58)).astype(np.int64)
+                starts = np.concatenate([[0], np.cumsum(mix(first.view(np.uint64)), dtype=np.uint64)]).astype(np.uint64)[np.concatenate([[0], np.cumsum(prefix)])]
+                part = (grams >> np.uint64(56)).astype(np.int64)
                 parts = np.bincount(owner * _PARTS + part, minlength=slab.count * _PARTS).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(slab.first, slab.count),
                         pa.array(sizes),
                         *(pa.array(own) for own in digest),
+                        pa.array((starts[1:] - starts[:-1]).view(np.int64)),
                         pa.ListArray.from_arrays(offsets, pa.array(first)),
                         pa.ListArray.from_arrays(pa.array(np.arange(slab.count + 1, dtype=np.int32) * _PARTS), pa.array(parts)),
                     ],
-                    ["key", "size", "digest", "digest2", "prefix", "parts"],
+                    ["key", "size", "digest", "digest2", "start", "prefix", "parts"],
                 )
 
-    schema = f"key {docs.schema[key].dataType.simpleString()}, size long, digest long, digest2 long, prefix array<long>, parts array<int>"
+    schema = f"key {docs.schema[key].dataType.simpleString()}, size long, digest long, digest2 long, start long, prefix array<long>, parts array<int>"
     return docs.select(key, F.col(text).cast("string")).mapInArrow(describe, schema)
 
 
@@ -140,75 +142,61 @@ def _may_match(a: str, b: str, percent: int):
     return sizes & (rest >= _needed(f"{a}.size", f"{b}.size", percent))
 
 
+def _sets_of(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """The sorted shingles of each text."""
+    result = []
+    for slab in slabs(texts):
+        grams, owner = shingle_sets(slab, size)
+        result += np.split(grams, np.cumsum(counts(owner, slab.count))[:-1])
+    return result
+
+
 class _Verifier:
     """Tells which candidate pairs reach the threshold, from the texts themselves."""
 
     def __init__(self, docs: DataFrame, sets: DataFrame, key: str, text: str, size: int, percent: int, scratch: Scratch):
         self.docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-        self.sets, self.size, self.percent, self.scratch = sets, size, percent, scratch
+        self.sets, self.size, self.percent, self.scratch = sets.select("key", "size", "parts"), size, percent, scratch
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets are similar."""
-        pairs = self.scratch.table(self._plausible(pairs.distinct()), "pairs")
-        held = self.scratch.table(self._full_sets(pairs), "shingles")
-        both = pairs.join(held.select(F.col("key").alias("a"), F.col("grams").alias("grams_a")), "a").join(
-            held.select(F.col("key").alias("b"), F.col("grams").alias("grams_b")), "b"
-        )
-        percent = self.percent
+        pairs = self.scratch.table(pairs.distinct(), "pairs")
+        pairs = self.scratch.table(self._plausible(pairs), "plausible")
+        size, percent = self.size, self.percent
 
         @F.arrow_udf("boolean")
         def similar(first: pa.Array, second: pa.Array) -> pa.Array:
             result = []
-            for a, b in zip(first, second):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                at = np.searchsorted(a, b).clip(max=len(a) - 1)
-                shared = int((a[at] == b).sum())
-                result.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            for row in range(0, len(first), _PAIRS_AT_ONCE):
+                # Many pairs have the same first text: its set is built once.
+                hubs = first.slice(row, _PAIRS_AT_ONCE).dictionary_encode()
+                known = _sets_of(hubs.dictionary, size)
+                for hub, b in zip(hubs.indices.to_pylist(), _sets_of(second.slice(row, _PAIRS_AT_ONCE), size)):
+                    a = known[hub]
+                    at = np.searchsorted(a, b).clip(max=len(a) - 1)
+                    shared = int((a[at] == b).sum())
+                    result.append(100 * shared >= percent * (len(a) + len(b) - shared))
             return pa.array(result, pa.bool_())
 
-        return self.scratch.table(both.where(similar("grams_a", "grams_b")).select("a", "b"), "similar")
+        both = self._with(self._with(pairs, self.docs, "b"), self.docs, "a")
+        return self.scratch.table(both.where(similar("text_a", "text_b")).select("a", "b"), "similar")
+
+    def _with(self, pairs: DataFrame, table: DataFrame, side: str) -> DataFrame:
+        """Add a table's columns for one side of the pairs; only rows that some pair may need are shuffled."""
+        needed = table.where(may_hold(pairs.select(side).distinct())(F.col("key")))
+        return pairs.join(needed.select(*(F.col(name).alias(side if name == "key" else f"{name}_{side}") for name in table.columns)), side)
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """Drop pairs that share too little in some part of the hash range."""
-        sets = self.sets.select("key", "size", "parts")
-        both = pairs.join(sets.select(F.col("key").alias("a"), F.col("size").alias("size_a"), F.col("parts").alias("parts_a")), "a").join(
-            sets.select(F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("parts").alias("parts_b")), "b"
-        )
+        """Drop pairs that share too little, judging by how many shingles both have in each part of the hash range."""
 
         @F.arrow_udf("long")
         def most_shared(first: pa.Array, second: pa.Array) -> pa.Array:
             a, b = (pc.list_flatten(x).to_numpy(zero_copy_only=False).reshape(-1, _PARTS) for x in (first, second))
             return pa.array(np.minimum(a, b).sum(axis=1, dtype=np.int64))
 
+        both = self._with(self._with(pairs, self.sets, "b"), self.sets, "a")
         return both.where(most_shared("parts_a", "parts_b") >= _needed("size_a", "size_b", self.percent)).select("a", "b")
 
-    def _full_sets(self, pairs: DataFrame) -> DataFrame:
-        """The sorted shingles of every text in the pairs.
-
-        A bit map of fixed size keeps most other texts from being read as words.
-        """
-        keys = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-        bit = F.pmod(F.xxhash64("key"), F.lit(_FILTER_BITS)) + 1
-        blocks = keys.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-        wanted = np.zeros(_FILTER_BITS + 1, dtype=bool)
-        for block, bits in blocks:
-            own = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little").astype(bool)
-            wanted[(block - 1) * len(own) + 1 : block * len(own) + 1] = own
-        size = self.size
-
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
-                for slab in slabs(batch.column(1)):
-                    grams, owner = shingle_sets(slab, size)
-                    edges = np.concatenate([[0], np.cumsum(counts(owner, slab.count))])
-                    held = [grams[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(slab.first, slab.count), pa.array(held, pa.binary())], ["key", "grams"])
-
-        kind = self.docs.schema["key"].dataType.simpleString()
-        expanded = self.docs.select("key", "text", bit.alias("bit")).mapInArrow(expand, f"key {kind}, grams binary")
-        return expanded.join(keys, "key", "left_semi")
-
 
 def similar_groups(docs: DataFrame, scratch: Scratch, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
     """Per text: key, number of distinct shingles, and the smallest key it is connected to.
@@ -217,27 +205,25 @@ def similar_groups(docs: DataFrame, scratch: Scratch, key: str = "doc_id", text:
     themselves. Keys must be unique; texts without one are left out.
     """
     docs = docs.where(F.col(key).isNotNull())
-    frequent = frequent_shingles(docs, text, size)
+    frequent = frequent_shingles(docs, text, size, scratch)
     texts = scratch.table(set_table(docs, frequent, key, text, size, percent), "sets")
     full = texts.where("size > 0")
     same = ["size", "digest", "digest2"]
-    copies = full.groupBy(*same).agg(F.min("key").alias("key"))
-    sets = scratch.table(full.join(copies.select("key"), "key", "left_semi"), "distinct-sets")
-
-    groups = sets.groupBy("size", "prefix").agg(F.min("key").alias("leader"), F.count("*").alias("members"))
-    members = scratch.table(sets.join(groups, ["size", "prefix"]).select("key", "leader"), "members")
-    entries = groups.select("size", "members", F.col("leader").alias("key"), F.posexplode("prefix").alias("place", "gram"))
-    at_gram = Window.partitionBy("gram")
+    copies = scratch.table(full.groupBy(*same).agg(F.min("key").alias("key"), F.first("start").alias("start")), "copies")
+    groups = copies.groupBy("size", "start").agg(F.min("key").alias("leader"), F.count("*").alias("members"))
+    members = scratch.table(copies.join(groups, ["size", "start"]).select("key", "leader", "members"), "members")
+    leaders = members.where("key = leader").select("key", "members")
+    entries = full.select("key", "size", "prefix").join(leaders, "key").select("key", "size", "members", F.posexplode("prefix").alias("place", "gram"))
     # Sets of very different size can't be similar, so each size class has a first comparison of its own.
     size_class = F.floor(F.log(F.col("size").cast("double")) / float(-np.log(percent / 100)))
     first = F.min(F.struct("place", "key", "size")).over(Window.partitionBy("gram", size_class))
-    meeting = entries.withColumn("others", F.sum("members").over(at_gram)).where("others > 1").withColumn("hub", first)
+    meeting = entries.withColumn("others", F.sum("members").over(Window.partitionBy("gram"))).where("others > 1").withColumn("hub", first)
     meeting = scratch.table(meeting.drop("others", "members"), "meetings")
 
-    verifier = _Verifier(docs, sets, key, text, size, percent, scratch)
+    verifier = _Verifier(docs, full, key, text, size, percent, scratch)
     hubs = meeting.alias("x").where("hub.key <> key").where(_may_match("x", "hub", percent))
     links = verifier.links(
-        hubs.select(F.col("hub.key").alias("a"), F.col("key").alias("b")).unionByName(
+        hubs.groupBy(F.col("key").alias("b")).agg(F.mode("hub.key", True).alias("a")).select("a", "b").unionByName(
             members.where("key <> leader").select(F.col("leader").alias("a"), F.col("key").alias("b"))
         )
     )
@@ -246,7 +232,7 @@ def similar_groups(docs: DataFrame, scratch: Scratch, key: str = "doc_id", text:
     components = connected_components(links, scratch)
 
     found = copies.join(components, F.col("key") == F.col("node"), "left").select(*same, F.coalesce("component", "key").alias("component"))
-    return texts.join(found, same, "left").select("key", "size", F.coalesce("component", "key").alias("component"))
+    return texts.select("key", *same).join(found, same, "left").select("key", "size", F.coalesce("component", "key").alias("component"))
 
 
 def _unconnected(meeting: DataFrame, members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
