@@ -158,12 +158,16 @@ class Pieces:
                     found[ids[text[:cut]] * (len(self.texts) + 1) + ids[text[cut:]]] = 1 + int(ranks[place])
         return SortedKeys(np.array(list(found), dtype=np.uint64), np.array(list(found.values()), dtype=np.int64))
 
+    @cached_property
+    def reachable(self) -> np.ndarray:
+        """The pieces that a search may find: in a merge model only those that their characters merge into."""
+        return self.searchable & ~(self.merges and self._merge_tree[0][:-1] < 0)
+
     @cached_property
     def keys(self) -> SortedKeys:
         """The hashes of the pieces that a search may find, with their ids, and of all their beginnings, with -1."""
-        usable = self.searchable & ~(self.merges and self._merge_tree[0][:-1] < 0)
-        ids = {text[:size]: -1 for text, ok in zip(self.texts, usable) if ok for size in range(1, len(text))}
-        ids |= {text: place for place, (text, ok) in enumerate(zip(self.texts, usable)) if ok}
+        ids = {text[:size]: -1 for text, ok in zip(self.texts, self.reachable) if ok for size in range(1, len(text))}
+        ids |= {text: place for place, (text, ok) in enumerate(zip(self.texts, self.reachable)) if ok}
         return SortedKeys(np.array([piece_hash(text) for text in ids], dtype=np.uint64), np.array(list(ids.values()), dtype=np.int32))
 
     @cached_property
@@ -189,6 +193,23 @@ class Pieces:
             pairs[slot[new]], answers[slot[new]] = pair[new], result[new]
         return result
 
+    def keep_the_right_one(self, allowed: np.ndarray, endings: np.ndarray, before: np.ndarray) -> None:
+        """Leave in each row of ``allowed`` the one ending that may follow the piece before it.
+
+        Endings are tried from the longest on, which is nearly always the right one.
+        """
+        row = np.arange(len(allowed))
+        while len(row):
+            column = allowed[row].argmax(axis=1)
+            # An ending that is the whole word so far follows nothing.
+            right = (column == 0) & (before[row, 0] == self.nothing)
+            rest = np.flatnonzero(~right)
+            right[rest] = self.may_join(before[row[rest], column[rest]], endings[row[rest], column[rest]])
+            allowed[row[right]] = False
+            allowed[row[right], column[right]] = True
+            allowed[row[~right], column[~right]] = False
+            row = row[~right]
+
     def _stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether merging the characters of two neighbours leaves both pieces as they are.
 

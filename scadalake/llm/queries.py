@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scadalake import storage
-from scadalake.llm import jaccard_groups, phrase_index, quality_divergence, sentencepiece_codec
+from scadalake.llm import chunk_dedup, html_wrappers, jaccard_groups, phrase_index, quality_divergence, sentencepiece_codec, token_counts, warc
 from scadalake.llm.pieces import Pieces
 
 # The vocabulary file of the token queries, in the folder that TOKENIZER_DIR names.
@@ -68,3 +68,34 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     with storage.scratch(spark) as scratch:
         found = storage.materialize(jaccard_groups.similar_groups(_read(spark, data_dir, "documents"), scratch), "similar-groups")
     return found.select(F.col("key").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    with storage.scratch(spark) as scratch:
+        passages = storage.materialize(chunk_dedup.repeated_passages(docs, scratch), "passages")
+    return chunk_dedup.remove_repeats(docs, passages, removed="n_removed_words")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pieces every document has."""
+    return _read(spark, data_dir, "documents").select("doc_id", token_counts.token_count(F.col("text"), _vocabulary()).alias("n_pieces"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _read(spark, data_dir, "pages").select("page_id", "url", "html")
+    wrappers = storage.materialize(html_wrappers.infer_wrappers(pages), "wrappers")
+    articles = html_wrappers.extract_articles(pages, wrappers)
+    return articles.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as read back from WARC archives, in which equal pages are stored once."""
+    pages = warc.mark_revisits(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    with storage.scratch(spark) as scratch:
+        streams = scratch.table(warc.write_archives(pages, scratch.location("warc-streams"), level=1), "warc-files")
+        index = scratch.table(warc.normalise(streams, scratch.location("warc")), "warc-index")
+        records = storage.materialize(warc.read_records(index), "warc-records")
+    return records.withColumnRenamed("key", "page_id")

@@ -27,6 +27,7 @@ LETTER_OR_DIGIT = (
     | ((_BYTES >= ord("A")) & (_BYTES <= ord("Z")))
 )
 NOT_LINE_BREAK = _BYTES != 0x0A
+_SPACE = _BYTES == 0x20
 
 _UPPER = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
 LOWER_CASE = np.where(_UPPER, _BYTES + 32, _BYTES).astype(np.uint8)
@@ -101,6 +102,15 @@ class Slab:
         start = np.flatnonzero(opens)
         return Spans(start, np.flatnonzero(closes) + 1, self.text_of(start))
 
+    def led_words(self) -> Spans:
+        """Words with the spaces in front of them, for texts that begin with a space or are empty."""
+        spaces = self.spans(_SPACE)
+        last = np.ones(len(spaces), dtype=bool)
+        last[:-1] = spaces.text[1:] != spaces.text[:-1]
+        end = self.bounds[spaces.text + 1]
+        end[~last] = spaces.start[1:][~last[:-1]]
+        return Spans(spaces.start, end, spaces.text)
+
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The text that each of the ascending byte positions lies in."""
         per_text = np.diff(np.searchsorted(positions, self.bounds))
