@@ -82,9 +82,6 @@ class WarehouseConfig:
     low_output_threshold: float = LOW_OUTPUT_THRESHOLD
     partition_by: tuple = (TURBINE_ID,)
     table_format: str = "parquet"
-    # Largest per-group statistics table (rows) that is broadcast to the join;
-    # beyond it the join shuffles both sides and adaptive execution splits skew.
-    max_broadcast_rows: int = 200_000
 
 
 DEFAULT = WarehouseConfig()

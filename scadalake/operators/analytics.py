@@ -8,7 +8,7 @@ turbine-day grain first and only that small table is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scadalake.config import DAY_KEYS, POWER_OUTPUT, SIGMA_MULTIPLIER, TIMESTAMP, TURBINE_ID, WIND_SPEED
@@ -37,29 +37,39 @@ def daily_baseline(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT)
     )
 
 
-def with_baseline(fact: DataFrame, baseline: DataFrame, keys=DAY_KEYS) -> DataFrame:
-    """Each dated fact row with its group's mean and standard deviation.
+def with_baseline(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT) -> DataFrame:
+    """Each dated fact row with its group's rows, mean and standard deviation.
 
-    An inner equi-join on the keys, so rows with a NULL date_key drop out.
-    Spark picks the join strategy from the baseline's size; adaptive
-    execution splits a hot turbine-day.
+    A window over the group: one scan and one shuffle. A group holds one
+    turbine's readings of one day, so even a busy turbine is spread by day.
     """
-    stats = baseline.drop("rows")
-    return fact.where(F.col("date_key").isNotNull()).join(stats, list(keys), "inner")
+    day = Window.partitionBy(*keys)
+    return fact.where(F.col("date_key").isNotNull()).select(
+        *keys,
+        TIMESTAMP,
+        measure,
+        F.avg(measure).over(day).alias(f"mean_{measure}"),
+        F.stddev_samp(measure).over(day).alias(f"stddev_{measure}"),
+        F.count(F.lit(1)).over(day).alias("rows"),
+    )
 
 
 def baseline_join(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT) -> DataFrame:
     """Columns: turbine_id, date_key, timestamp, power_output, mean, stddev."""
-    dated = fact.where(F.col("date_key").isNotNull())
-    return with_baseline(dated, daily_baseline(dated, keys, measure), keys).select(
-        *keys, TIMESTAMP, measure, f"mean_{measure}", f"stddev_{measure}"
-    )
+    return with_baseline(fact, keys, measure).drop("rows")
 
 
 def sigma_flag(measure: str = POWER_OUTPUT, k: float = SIGMA_MULTIPLIER):
-    """True when ``measure`` lies strictly more than k deviations from the mean."""
-    value, mean, sd = F.col(measure), F.col(f"mean_{measure}"), F.col(f"stddev_{measure}")
-    return F.coalesce((value > mean + k * sd) | (value < mean - k * sd), F.lit(False))
+    """True when ``measure`` lies strictly more than k deviations from the mean.
+
+    Needs the group's ``rows``: among n values none can lie further than
+    (n - 1) / sqrt(n) deviations away, so with k = 2 five rows never qualify.
+    That and equal values are ruled out here, since the rounded mean may
+    differ from values that are all the same.
+    """
+    value, mean, sd, rows = F.col(measure), F.col(f"mean_{measure}"), F.col(f"stddev_{measure}"), F.col("rows")
+    possible = (sd > 0) & (rows - 1 > k * F.sqrt(rows))
+    return F.coalesce(possible & ((value > mean + k * sd) | (value < mean - k * sd)), F.lit(False))
 
 
 def sigma_anomalies(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT, k: float = SIGMA_MULTIPLIER) -> DataFrame:
@@ -69,7 +79,7 @@ def sigma_anomalies(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT,
     stddev_power_output. Equal anomalous readings give repeated rows.
     """
     return (
-        baseline_join(fact, keys, measure)
+        with_baseline(fact, keys, measure)
         .where(sigma_flag(measure, k))
         .select(*keys, measure, f"mean_{measure}", f"stddev_{measure}")
     )
@@ -77,7 +87,7 @@ def sigma_anomalies(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT,
 
 def anomaly_rate(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT, k: float = SIGMA_MULTIPLIER) -> DataFrame:
     """Per turbine: dated rows, anomalies and their share."""
-    flagged = baseline_join(fact, keys, measure).withColumn("__flag", sigma_flag(measure, k))
+    flagged = with_baseline(fact, keys, measure).withColumn("__flag", sigma_flag(measure, k))
     return (
         flagged.groupBy(TURBINE_ID)
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("__flag").alias("anomalies"))
@@ -173,10 +183,10 @@ def conflicting_readings(raw: DataFrame) -> DataFrame:
     """Turbine readings delivered in more than one version.
 
     Groups by turbine and exact timestamp text; a version is a distinct
-    measure triple (NULL equals NULL, NaN equals NaN). Two-level aggregation:
-    versions first (partial counts), then per reading.
+    measure triple (NULL equals NULL, NaN equals NaN). Rows are dealt by
+    reading once, and versions and readings are both counted in that layout.
     """
-    versions = raw.groupBy(TURBINE_ID, TIMESTAMP, "wind_speed", "wind_direction", POWER_OUTPUT).agg(
+    versions = raw.repartition(TURBINE_ID, TIMESTAMP).groupBy(TURBINE_ID, TIMESTAMP, "wind_speed", "wind_direction", POWER_OUTPUT).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("load_ts").alias("first"),
         F.max("load_ts").alias("last"),
@@ -267,18 +277,18 @@ def availability(fact: DataFrame, slot_minutes: int = 10) -> DataFrame:
 
 
 def power_curve_residuals(
-    fact: DataFrame, speed: str = WIND_SPEED, measure: str = POWER_OUTPUT, max_broadcast_rows: int = 200_000
+    fact: DataFrame, speed: str = WIND_SPEED, measure: str = POWER_OUTPUT
 ) -> DataFrame:
     """Per turbine-day: rows, mean and sample deviation of each dated reading's
     power minus its turbine's mean power in the same 1 m/s speed bin.
 
     The curve (one row per turbine and bin, over all fact rows) is joined back
-    with a size-checked broadcast; a drifting mean flags a degrading turbine.
+    from a table of its own; a drifting mean flags a degrading turbine.
     """
     binned = fact.withColumn("speed_bin", F.floor(F.col(speed)).cast("int"))
     curve = binned.groupBy(TURBINE_ID, "speed_bin").agg(F.avg(measure).alias("__curve"))
     dated = binned.where(F.col("date_key").isNotNull()).select(TURBINE_ID, "date_key", "speed_bin", measure)
-    joined = join_group_stats(dated, curve, [TURBINE_ID, "speed_bin"], how="inner", max_rows=max_broadcast_rows)
+    joined = join_group_stats(dated, curve, [TURBINE_ID, "speed_bin"], how="inner")
     residual = F.col(measure) - F.col("__curve")
     return joined.groupBy(TURBINE_ID, "date_key").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from scadalake import storage
 from scadalake.config import DEFAULT, IQR_MULTIPLIER, MEASURES, READING_COLUMNS, TURBINE_ID, WarehouseConfig
-from scadalake.operators.joins import bounded_copy, join_group_stats
+from scadalake.operators.joins import join_group_stats
 from scadalake.operators.quantiles import exact_quantiles
 
 
@@ -45,24 +45,11 @@ def group_means(df: DataFrame, key: str = TURBINE_ID, columns=MEASURES) -> DataF
     return df.groupBy(key).agg(*[F.avg(c).alias(_mean_name(c)) for c in columns])
 
 
-def impute_group_mean(
-    df: DataFrame, key: str = TURBINE_ID, columns=MEASURES, max_broadcast_rows: int = 200_000
-) -> DataFrame:
+def impute_group_mean(df: DataFrame, key: str = TURBINE_ID, columns=MEASURES) -> DataFrame:
     """Fill NULLs of ``columns`` with the mean of their ``key`` group."""
-    return fill_group_means(df, key, columns, max_broadcast_rows)[0]
-
-
-def fill_group_means(
-    df: DataFrame, key: str = TURBINE_ID, columns=MEASURES, max_broadcast_rows: int = 200_000
-) -> tuple[DataFrame, bool]:
-    """(filled rows, whether the means were small enough to broadcast)."""
-    means = group_means(df, key, columns)
-    local = bounded_copy(means, max_broadcast_rows)
-    joined = join_group_stats(
-        df, means if local is None else local, [key], how="left", max_rows=max_broadcast_rows, null_safe=True
-    )
+    joined = join_group_stats(df, group_means(df, key, columns), [key], how="left", null_safe=True)
     filled = {c: F.coalesce(F.col(c), F.col(_mean_name(c))) for c in columns}
-    return joined.select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns]), local is not None
+    return joined.select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns])
 
 
 def imputation_audit(df: DataFrame, key: str = TURBINE_ID, columns=MEASURES) -> DataFrame:
@@ -150,31 +137,13 @@ def _with_kept(fence: Fence, kept: int) -> Fence:
 
 
 def filled_readings(df: DataFrame, config: WarehouseConfig = DEFAULT) -> DataFrame:
-    """Steps 1 and 2 of silver: deduplicated rows with group-mean fills."""
-    return impute_group_mean(
-        deduplicate(df, config.reading_columns),
-        config.entity,
-        config.measures,
-        config.max_broadcast_rows,
-    )
+    """Steps 1 and 2 of silver: distinct rows with group-mean fills.
 
-
-def stored_filled_readings(df: DataFrame, config: WarehouseConfig = DEFAULT) -> DataFrame:
-    """Steps 1 and 2 of silver, prepared for repeated scans.
-
-    The deduplicated rows are written once to the checkpoint folder (their
-    shuffle is the expensive part), and the fill is a broadcast join on top,
-    which costs no shuffle on each later pass. Only when the per-turbine means
-    are too many to broadcast are the filled rows written as well.
+    The distinct rows are written once: the means are computed from them, and
+    each later pass scans them again.
     """
     distinct = storage.materialize(deduplicate(df, config.reading_columns), "distinct")
-    return fill_stored_distinct(distinct, config)
-
-
-def fill_stored_distinct(distinct: DataFrame, config: WarehouseConfig = DEFAULT) -> DataFrame:
-    """Fill already deduplicated, stored rows (see ``stored_filled_readings``)."""
-    filled, broadcast = fill_group_means(distinct, config.entity, config.measures, config.max_broadcast_rows)
-    return filled if broadcast else storage.materialize(filled, "filled")
+    return impute_group_mean(distinct, config.entity, config.measures)
 
 
 def clean_distinct(
@@ -182,7 +151,7 @@ def clean_distinct(
 ) -> tuple[DataFrame, list[Fence]]:
     """The silver transform of rows that are already distinct and stored."""
     fence_columns = config.fence_columns if fence_columns is None else fence_columns
-    filled = fill_stored_distinct(distinct, config)
+    filled = impute_group_mean(distinct, config.entity, config.measures)
     return drop_outliers(filled, fence_columns, config.iqr_multiplier, count_last)
 
 
@@ -191,9 +160,8 @@ def clean(
 ) -> tuple[DataFrame, list[Fence]]:
     """The silver transform: deduplicate, fill, then sequential outlier fences.
 
-    Every fence pass and the final filter scan the filled rows again, so they
-    are prepared once with ``stored_filled_readings``.
+    Every fence pass and the final filter scan the filled rows again.
     """
     fence_columns = config.fence_columns if fence_columns is None else fence_columns
-    filled = stored_filled_readings(df, config)
+    filled = filled_readings(df, config)
     return drop_outliers(filled, fence_columns, config.iqr_multiplier, count_last)

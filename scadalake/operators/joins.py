@@ -1,10 +1,9 @@
-"""Joining rows to a small per-group statistics table.
+"""Joining rows to a per-group statistics table.
 
-Per-group statistics (one row per turbine, say) are usually small, but their
-size grows with the number of groups, so they are broadcast only after their
-size is checked: at most ``max_rows`` rows are fetched, and only when the
-whole table fits is it broadcast. Otherwise both sides are shuffled on the
-keys and adaptive execution splits a hot key's partition.
+Per-group statistics (one row per turbine, say) are computed from the rows
+themselves, so Spark can't know their size when it plans a join. They are
+written as a small table first; Spark then chooses the join from the table's
+real size, and adaptive execution splits a hot key's partition.
 """
 
 from __future__ import annotations
@@ -12,16 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def bounded_copy(stats: DataFrame, max_rows: int) -> DataFrame | None:
-    """A local copy of ``stats`` when it has at most ``max_rows`` rows, else None.
-
-    At most ``max_rows + 1`` rows are fetched, so the check itself is bounded.
-    """
-    sample = stats.limit(max_rows + 1).collect()
-    if len(sample) > max_rows:
-        return None
-    return stats.sparkSession.createDataFrame(sample, stats.schema)
+from scadalake import storage
 
 
 def join_group_stats(
@@ -29,7 +19,6 @@ def join_group_stats(
     stats: DataFrame,
     keys: list[str] | tuple[str, ...],
     how: str = "inner",
-    max_rows: int = 200_000,
     null_safe: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``stats`` (unique on ``keys``), keeping ``rows``' columns first.
@@ -37,10 +26,8 @@ def join_group_stats(
     With ``null_safe`` a NULL key matches a NULL key.
     """
     keys = list(keys)
-    bounded = bounded_copy(stats, max_rows)
-    small = stats if bounded is None else F.broadcast(bounded)
     left = rows.alias("rows")
-    right = small.alias("stats")
+    right = storage.materialize(stats, "group-stats").alias("stats")
     if null_safe:
         cond = [F.col(f"rows.{k}").eqNullSafe(F.col(f"stats.{k}")) for k in keys]
     else:

@@ -17,6 +17,7 @@ READINGS = "turbine_readings"
 LINES = "reading_lines"
 TURBINES = "turbines"
 SITES = "sites"
+RATINGS = "turbine_ratings"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

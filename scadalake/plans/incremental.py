@@ -264,7 +264,7 @@ def refresh_silver(batch: DataFrame, store: TableStore, config: WarehouseConfig
     """Merge the batch into the distinct readings and rebuild silver from them."""
     merge_distinct(batch, store)
     distinct = distinct_readings(store).select(*READING_COLUMNS)
-    filled, _ = cleaning.fill_group_means(distinct, config.entity, config.measures, config.max_broadcast_rows)
+    filled = cleaning.impute_group_mean(distinct, config.entity, config.measures)
     silver, _ = cleaning.drop_outliers(filled, config.fence_columns, config.iqr_multiplier)
     store.write(silver, SILVER_TABLE, partition_by=config.partition_by)
     return store.read(SILVER_TABLE, READING_SCHEMA)

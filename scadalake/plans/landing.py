@@ -19,6 +19,7 @@ the next run, exactly once.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,9 +89,14 @@ def _landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
         .load(landing_root)
-        .select("path")
+        .select("path", F.col("_metadata.file_path").alias("file_uri"))
     )
-    return listing.select(relative_file_name(F.col("path"), landing_root).alias("file_name"), "path")
+    return listing.select(relative_file_name(F.col("file_uri"), landing_root).alias("file_name"), "path", "file_uri")
+
+
+def _literal_path(path: str) -> str:
+    """The path with characters escaped that file patterns would interpret."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def ingest_landing_files(
@@ -103,64 +109,71 @@ def ingest_landing_files(
     """Ingest the landing files not seen before; returns this run's manifest rows.
 
     Columns: file_name, data_rows, critical_null_rows, status ('loaded' or
-    'quarantined'), ingest_batch, ingested_at.
+    'quarantined'), ingest_batch, ingested_at. Only new files are read; as
+    when Spark lists a folder, their names pass through the driver.
     """
     run_id = run_id or uuid.uuid4().hex
-    files = _landing_files(spark, landing_root)
-    if store.exists(MANIFEST_TABLE):
-        seen = store.read(MANIFEST_TABLE).select("file_name")
-        files = files.join(seen, "file_name", "left_anti")
-
-    rows = read_readings_csv(spark, landing_root, with_file_path=True)
-    rows = rows.withColumn("file_name", relative_file_name(F.col("file_path"), landing_root)).drop("file_path")
-    rows = storage.materialize(rows.join(files.select("file_name"), "file_name", "left_semi"), "landing-rows")
-
-    per_file = rows.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_rows"),
-        F.count_if(critical_null(config.critical_columns)).alias("critical_null_rows"),
-    )
-    verdicts = (
-        files.join(per_file, "file_name", "left")
-        .select(
-            "file_name",
-            F.coalesce("data_rows", F.lit(0)).alias("data_rows"),
-            F.coalesce("critical_null_rows", F.lit(0)).alias("critical_null_rows"),
-            "path",
+    with storage.scratch(spark) as scratch:
+        files = _landing_files(spark, landing_root)
+        if store.exists(MANIFEST_TABLE):
+            files = files.join(store.read(MANIFEST_TABLE).select("file_name"), "file_name", "left_anti")
+        files = scratch.table(files, "landing-files")
+        paths = [_literal_path(row.path) for row in files.select("path").toLocalIterator()]
+        # With nothing new there is no path to read; the join leaves no row of the root.
+        rows = read_readings_csv(spark, paths or landing_root, with_file_path=True).withColumnRenamed("file_path", "file_uri")
+        rows = scratch.table(rows.join(files.select("file_uri", "file_name"), "file_uri").drop("file_uri"), "landing-rows")
+
+        per_file = rows.groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("data_rows"),
+            F.count_if(critical_null(config.critical_columns)).alias("critical_null_rows"),
+        )
+        verdicts = scratch.table(
+            files.join(per_file, "file_name", "left")
+            .select(
+                "file_name",
+                F.coalesce("data_rows", F.lit(0)).alias("data_rows"),
+                F.coalesce("critical_null_rows", F.lit(0)).alias("critical_null_rows"),
+                "path",
+            )
+            .withColumn("status", F.when(F.col("critical_null_rows") == 0, "loaded").otherwise("quarantined"))
+            .withColumn("ingest_batch", F.lit(run_id))
+            .withColumn("ingested_at", F.current_timestamp()),
+            "landing-verdicts",
         )
-        .withColumn("status", F.when(F.col("critical_null_rows") == 0, "loaded").otherwise("quarantined"))
-        .withColumn("ingest_batch", F.lit(run_id))
-        .withColumn("ingested_at", F.current_timestamp())
-    )
-    store.write(verdicts, f"_runs/{run_id}")
-    verdicts = store.read(f"_runs/{run_id}")
-
-    loaded = verdicts.where(F.col("status") == "loaded").select("file_name")
-    store.write(
-        rows.join(loaded, "file_name", "left_semi").select(
-            *READING_COLUMNS, F.col("file_name").alias("source_file"), F.lit(run_id).alias("ingest_batch")
-        ),
-        INGEST_BRONZE_TABLE,
-        partition_by=(TURBINE_ID,),
-        mode="append",
-    )
-    quarantined = verdicts.where(F.col("status") == "quarantined").select("path", "file_name")
-    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(landing_root)
-    lines = lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-    store.write(
-        lines.join(quarantined, "path").select("file_name", "line", F.lit(run_id).alias("ingest_batch")),
-        QUARANTINE_TABLE,
-        mode="append",
-    )
-    # The manifest entry commits the run.
-    entries = verdicts.drop("path")
-    store.write(entries, MANIFEST_TABLE, mode="append")
-    return entries
+
+        loaded = verdicts.where(F.col("status") == "loaded").select("file_name")
+        store.write(
+            rows.join(loaded, "file_name", "left_semi").select(
+                *READING_COLUMNS, F.col("file_name").alias("source_file"), F.lit(run_id).alias("ingest_batch")
+            ),
+            INGEST_BRONZE_TABLE,
+            partition_by=(TURBINE_ID,),
+            mode="append",
+        )
+        failed = verdicts.where(F.col("status") == "quarantined").select("path", "file_name")
+        failed_paths = [_literal_path(row.path) for row in failed.select("path").toLocalIterator()]
+        if failed_paths:
+            content = spark.read.format("binaryFile").load(failed_paths).select("path", "content")
+            store.write(content.join(failed, "path").select("file_name", "content", F.lit(run_id).alias("ingest_batch")), QUARANTINE_TABLE, mode="append")
+        # The manifest entry commits the run.
+        store.write(verdicts.drop("path"), MANIFEST_TABLE, mode="append")
+    return store.read(MANIFEST_TABLE).where(F.col("ingest_batch") == run_id)
+
+
+def _committed(store: TableStore, table: str) -> DataFrame:
+    """Rows of a table that committed ingestion runs wrote."""
+    batches = store.read(MANIFEST_TABLE).select("ingest_batch").distinct()
+    return store.read(table).join(batches, "ingest_batch", "left_semi")
+
+
+def quarantined_files(store: TableStore) -> DataFrame:
+    """The files kept aside by committed runs, byte for byte: file_name and content."""
+    return _committed(store, QUARANTINE_TABLE).select("file_name", "content")
 
 
 def committed_bronze(store: TableStore) -> DataFrame:
     """Bronze rows of committed ingestion runs only."""
-    batches = store.read(MANIFEST_TABLE).select("ingest_batch").distinct()
-    return store.read(INGEST_BRONZE_TABLE).join(batches, "ingest_batch", "left_semi")
+    return _committed(store, INGEST_BRONZE_TABLE)
 
 
 def manifest(store: TableStore) -> DataFrame:

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scadalake import storage
+from scadalake.config import QUALITY_TABLE
 from scadalake.functions.dates import date_key
 from scadalake.operators import analytics, quality
-from scadalake.plans import data
+from scadalake.plans import data, jobs
 from scadalake.plans.sql_common import ANY_NAN_SQL, OUT_OF_RANGE_SQL, date_key_sql, event_date_sql
+from scadalake.sources.tables import TableStore
 
 
 def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +75,17 @@ OUT_OF_RANGE_ROWS_SQL = f"SELECT * FROM turbine_readings WHERE {OUT_OF_RANGE_SQL
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation gate's five checks with severity and failing rows."""
-    readings = data.readings(spark, data_dir)
-    return quality.report_frame(spark, quality.audit(readings))
+    """The validation gate's five checks with severity and failing rows.
+
+    The gate keeps the report as a table and passes the readings on to bronze;
+    readings with a critical NULL stop there.
+    """
+    store = TableStore(spark, storage.new_workspace(spark, "quality"))
+    try:
+        jobs.publish_bronze(data.readings(spark, data_dir), store)
+    except quality.ValidationError as stopped:
+        store.write(stopped.report, QUALITY_TABLE)
+    return store.read(QUALITY_TABLE)
 
 
 QUALITY_REPORT_SQL = f"""

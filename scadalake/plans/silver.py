@@ -81,14 +81,21 @@ FROM turbine_readings"""
 def approx_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of each measure in one pass (rank error <= n / accuracy)."""
     raw = data.readings(spark, data_dir)
-    stacked = raw.select(
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("s")
-    ).select("s.measure", "s.value")
-    valid = stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return valid.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [0.25, 0.75], accuracy).alias("__q"),
-    ).select("measure", "n", F.col("__q")[0].alias("approx_q1"), F.col("__q")[1].alias("approx_q3"))
+    values = {m: F.when(~F.isnan(m), F.col(m)) for m in MEASURES}
+    found = raw.agg(
+        *[
+            F.struct(
+                F.lit(m).alias("measure"),
+                F.count(value).alias("n"),
+                F.percentile_approx(value, [0.25, 0.75], accuracy).alias("quartiles"),
+            ).alias(m)
+            for m, value in values.items()
+        ]
+    )
+    rows = found.select(F.explode(F.array(*MEASURES)).alias("own"))
+    return rows.select(
+        "own.measure", "own.n", F.get("own.quartiles", F.lit(0)).alias("approx_q1"), F.get("own.quartiles", F.lit(1)).alias("approx_q3")
+    )
 
 
 def iqr_fence_power(spark: SparkSession, data_dir: str) -> DataFrame:

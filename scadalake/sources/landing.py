@@ -54,11 +54,12 @@ def audit_landing_lines(
 
 
 def relative_file_name(file_path: Column, landing_root: str) -> Column:
-    """The part of a file URI after the landing root folder."""
+    """The part of a file's URI after the landing root folder, with its characters decoded."""
     root = landing_root.rstrip("/")
     if root.startswith("file:"):
         root = root[len("file:"):]
     # Spark reports local files as file:/... or file:///...; match the root
     # wherever it begins in the URI.
     marker = root.lstrip("/") + "/"
-    return F.substring_index(file_path, marker, -1)
+    # URIs keep a plus sign as it is, which decoding would take for a space.
+    return F.substring_index(F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B"))), marker, -1)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from scadalake.plans import landing
-from scadalake.sources.tables import TableStore
+from scadalake.sources.tables import CatalogTableStore, TableStore
 
 HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output\n"
 
@@ -29,8 +30,8 @@ def test_ingestion_loads_passing_files_once_and_quarantines_the_rest(spark, tmp_
     }
     assert landing.ingest_landing_files(spark, str(root), store).count() == 0
     assert landing.committed_bronze(store).count() == 2
-    quarantined = store.read(landing.QUARANTINE_TABLE).collect()
-    assert sorted(r.line for r in quarantined) == sorted([HEADER.strip(), "2024-01-01 00:00:00,,5,90,100", "2024-01-01 00:10:00,2,6,90,200"])
+    quarantined = {r.file_name: bytes(r.content) for r in landing.quarantined_files(store).collect()}
+    assert quarantined == {"load_date=2024-01-01/bad.csv": (root / "load_date=2024-01-01" / "bad.csv").read_bytes()}
 
     # A new file, and the same content under another name, are both loaded.
     (root / "load_date=2024-01-01" / "good_resent.csv").write_text((root / "load_date=2024-01-01" / "good.csv").read_text())
@@ -46,3 +47,37 @@ def test_rows_of_an_uncommitted_run_stay_invisible(spark, tmp_path):
     stray = landing.committed_bronze(store).limit(1).withColumn("ingest_batch", F.lit("stopped-run"))
     store.write(stray, landing.INGEST_BRONZE_TABLE, partition_by=("turbine_id",), mode="append")
     assert landing.committed_bronze(store).count() == 2
+
+
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_file_names_with_special_characters(spark, tmp_path, kind):
+    # Made-up files; each bad one lacks a turbine id.
+    root = tmp_path / "land ing"
+    root.mkdir()
+    for name in ("a b", "50%", "x+y", "p%20q", "[z]", "ü"):
+        (root / f"{name} good.csv").write_text(HEADER + "2024-01-01 00:00:00,1,5,90,100\n")
+        (root / f"{name} bad.csv").write_text(HEADER + "2024-01-01 00:00:00,,5,90,100\n")
+    store = TableStore(spark, str(tmp_path / "wh")) if kind == "folder" else CatalogTableStore(spark, "landing_names")
+    found = {r.file_name: (r.data_rows, r.status) for r in landing.ingest_landing_files(spark, str(root), store).collect()}
+    assert found == {path.name: (1, "quarantined" if "bad" in path.name else "loaded") for path in root.iterdir()}
+    assert landing.committed_bronze(store).count() == 6
+    assert landing.ingest_landing_files(spark, str(root), store).count() == 0
+
+
+def test_a_stopped_run_leaves_no_doubled_file(spark, tmp_path, monkeypatch):
+    root = _landing(tmp_path)
+    store = TableStore(spark, str(tmp_path / "wh"))
+    write = store.write
+
+    def stop_before_manifest(df, name, **options):
+        if name == landing.MANIFEST_TABLE:
+            raise RuntimeError("stopped")
+        write(df, name, **options)
+
+    monkeypatch.setattr(store, "write", stop_before_manifest)
+    with pytest.raises(RuntimeError):
+        landing.ingest_landing_files(spark, str(root), store)
+    monkeypatch.undo()
+    landing.ingest_landing_files(spark, str(root), store)
+    assert landing.committed_bronze(store).count() == 2
+    assert landing.quarantined_files(store).count() == 1
