@@ -22,7 +22,6 @@ _SLAB_BYTES = 1_000_000
 _CHARACTERS_AT_ONCE = 250_000
 _MOST_KNOWN_WORDS = 500_000
 _IDS_AT_ONCE = 250_000
-_IS_SPACE = np.arange(256) == 0x20
 
 
 def best_paths(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,7 +54,7 @@ def best_paths(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarra
         found = piece != pieces.unknown
         found[:, -1] = True
         if pieces.merges:
-            _keep_the_right_one(pieces, found, piece, last[:, end - sizes])
+            pieces.keep_the_right_one(found, piece, last[:, end - sizes])
         total = np.where(found, score[:, end - sizes] + pieces.path_scores[piece], -np.inf)
         best = total.argmax(axis=1)
         score[:, end] = total[every, best]
@@ -74,24 +73,6 @@ def best_paths(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return row[order], start[order], piece[order]
 
 
-def _keep_the_right_one(pieces: Pieces, found: np.ndarray, piece: np.ndarray, before: np.ndarray) -> None:
-    """Leave in each row of ``found`` the one ending that may follow the piece before it.
-
-    Endings are tried from the longest on, which is nearly always the right one.
-    """
-    row = np.arange(len(found))
-    while len(row):
-        column = found[row].argmax(axis=1)
-        # An ending that is the whole word so far follows nothing.
-        right = (column == 0) & (before[row, 0] == pieces.nothing)
-        rest = np.flatnonzero(~right)
-        right[rest] = pieces.may_join(before[row[rest], column[rest]], piece[row[rest], column[rest]])
-        found[row[right]] = False
-        found[row[right], column[right]] = True
-        found[row[~right], column[~right]] = False
-        row = row[~right]
-
-
 class WordIds:
     """The piece ids of words met so far, found by the hash of the word's bytes.
 
@@ -182,13 +163,10 @@ def encode_texts(words: WordIds, texts: pa.Array) -> pa.ListArray:
 
 
 def _encode_slab(words: WordIds, slab: Slab) -> pa.ListArray:
-    spaces = slab.spans(_IS_SPACE)
-    # A word lasts from the first of its leading spaces to the next space or the text's end.
-    last = np.append(spaces.text[1:] != spaces.text[:-1], True) if len(spaces) else np.empty(0, dtype=bool)
-    end = np.where(last, slab.bounds[spaces.text + 1], np.append(spaces.start[1:], 0)[: len(spaces)])
-    at = words.look_up(slab, spaces.start, end)
+    own = slab.led_words()
+    at = words.look_up(slab, own.start, own.end)
     ids = words.ids[gather(words.first[at], words.size[at])]
-    per_text = np.bincount(spaces.text, weights=words.size[at], minlength=slab.count).astype(np.int64)
+    per_text = np.bincount(own.text, weights=words.size[at], minlength=slab.count).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum(per_text)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
 

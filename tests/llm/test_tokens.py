@@ -24,6 +24,9 @@ def model(request) -> bytes:
         proto.ParseFromString(file.read())
     if request.param == "unigram":
         proto.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+        # Runs of spaces have scores so low that sums with them are rounded away.
+        for piece in proto.pieces:
+            piece.score = max(piece.score, -40_000)
     return proto.SerializeToString()
 
 
