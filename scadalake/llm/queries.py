@@ -30,10 +30,9 @@ def _vocabulary() -> Pieces:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text again."""
     pieces = _vocabulary()
-    text = F.coalesce("text", F.lit(""))
-    docs = _read(spark, data_dir, "documents").select("doc_id", sentencepiece_codec.encode(text, pieces).alias("piece_ids"), F.md5(text).alias("digest"))
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
     # Written in between, so that no executor runs the workers of both directions at once.
-    encoded = storage.materialize(docs, "piece-ids")
+    encoded = storage.materialize(sentencepiece_codec.encode(docs, pieces, keep=["doc_id", "digest"]), "piece-ids")
     decoded = sentencepiece_codec.decode(F.col("piece_ids"), pieces)
     return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.md5(decoded) == F.col("digest")).alias("round_trip"))
 

@@ -8,11 +8,14 @@ sorted piece keys, and the best ending is kept as a pointer back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from scadalake.llm.pieces import SPACE, Pieces, hash_powers, prefix_hashes
 from scadalake.llm.text import Slab, gather, slabs
@@ -154,11 +157,9 @@ class WordIds:
 
 def encode_texts(words: WordIds, texts: pa.Array) -> pa.ListArray:
     """The piece ids of each text; a null or empty text has none."""
-    parts = []
-    for row in range(0, len(texts), _TEXTS_AT_ONCE):
-        own = pc.replace_substring(texts.slice(row, _TEXTS_AT_ONCE).fill_null(""), SPACE, " ")
-        led = pc.if_else(pc.equal(own, ""), "", pc.binary_join_element_wise(" ", own, ""))
-        parts += [_encode_slab(words, slab) for slab in slabs(led, _SLAB_BYTES)]
+    own = pc.replace_substring(texts.fill_null(""), SPACE, " ")
+    led = pc.if_else(pc.equal(own, ""), "", pc.binary_join_element_wise(" ", own, ""))
+    parts = [_encode_slab(words, slab) for slab in slabs(led, _SLAB_BYTES)]
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
@@ -198,15 +199,25 @@ def _spelled(pieces: Pieces, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
     return [spelled[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(edges, edges[1:])]
 
 
-def encode(text: Column, pieces: Pieces) -> Column:
-    """The piece ids of a text column, as array<int>; a null or empty text has none."""
+def encode(docs: DataFrame, pieces: Pieces, text: str = "text", ids: str = "piece_ids", keep: list[str] | None = None) -> DataFrame:
+    """The rows with a column of piece ids (array<int>), and the columns in ``keep``, all by default.
+
+    A null or empty text has no pieces. A column that is already called
+    ``ids`` is replaced. Rows leave in small batches, so memory doesn't grow
+    with the number of rows that Spark sends at once.
+    """
     pieces.prepare()
+    names = [name for name in (docs.columns if keep is None else keep) if name != ids]
 
-    @F.arrow_udf("array<int>")
-    def encoder(texts: pa.Array) -> pa.Array:
-        return encode_texts(WordIds.of(pieces), texts)
+    def encoder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordIds.of(pieces)
+        for batch in batches:
+            for row in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                *others, texts = batch.slice(row, _TEXTS_AT_ONCE).columns
+                yield pa.RecordBatch.from_arrays([*others, encode_texts(words, texts)], [*names, ids])
 
-    return encoder.asNondeterministic()(text.cast("string"))
+    schema = StructType([*(docs.schema[name] for name in names), StructField(ids, ArrayType(IntegerType()))])
+    return docs.select(*names, F.col(text).cast("string").alias("_text")).mapInArrow(encoder, schema)
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:

@@ -49,7 +49,8 @@ def test_ids_and_counts_match_the_library(model):
 
 def test_columns_with_odd_texts(spark, model):
     pieces = Pieces.parse(model)
-    docs = spark.createDataFrame(odd_texts(), SCHEMA).withColumn("ids", sentencepiece_codec.encode(F.col("text"), pieces))
+    docs = sentencepiece_codec.encode(spark.createDataFrame(odd_texts(), SCHEMA), pieces, ids="ids")
+    assert docs.columns == ["doc_id", "text", "lang", "key", "size", "ids"]
     rows = docs.select("text", "ids", sentencepiece_codec.decode(F.col("ids"), pieces).alias("back"), token_counts.token_count(F.col("text"), pieces).alias("n"))
     for row in rows.collect():
         assert row.back == (row.text or "")
