@@ -60,7 +60,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the piece ids of each document, in the vocabulary file in the folder TOKENIZER_DIR."""
     pieces = Pieces.read(f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY}")
-    return docs.withColumn("piece_ids", sentencepiece_codec.encode(F.col("text"), pieces))
+    return sentencepiece_codec.encode(docs, pieces)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

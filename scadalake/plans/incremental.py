@@ -222,6 +222,11 @@ def distinct_readings(store: TableStore) -> DataFrame:
 
 def merge_daily_summary(batch: DataFrame, store: TableStore, measure: str = POWER_OUTPUT) -> None:
     """Merge one or more batches into the incremental daily summary."""
+    with storage.finished_job(store.spark):
+        _merge_daily_summary(batch, store, measure)
+
+
+def _merge_daily_summary(batch: DataFrame, store: TableStore, measure: str) -> None:
     incoming, days = merge_distinct(batch, store)
     touched = incoming.select(TURBINE_ID, "date_key").distinct()
     state = distinct_readings(store).where(_day_filter(days))
@@ -262,11 +267,12 @@ def incremental_summary(store: TableStore) -> DataFrame:
 
 def refresh_silver(batch: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT) -> DataFrame:
     """Merge the batch into the distinct readings and rebuild silver from them."""
-    merge_distinct(batch, store)
-    distinct = distinct_readings(store).select(*READING_COLUMNS)
-    filled = cleaning.impute_group_mean(distinct, config.entity, config.measures)
-    silver, _ = cleaning.drop_outliers(filled, config.fence_columns, config.iqr_multiplier)
-    store.write(silver, SILVER_TABLE, partition_by=config.partition_by)
+    with storage.finished_job(store.spark):
+        merge_distinct(batch, store)
+        distinct = distinct_readings(store).select(*READING_COLUMNS)
+        filled = cleaning.impute_group_mean(distinct, config.entity, config.measures)
+        silver, _ = cleaning.drop_outliers(filled, config.fence_columns, config.iqr_multiplier)
+        store.write(silver, SILVER_TABLE, partition_by=config.partition_by)
     return store.read(SILVER_TABLE, READING_SCHEMA)
 
 
@@ -310,9 +316,9 @@ def silver_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "latest")
     dates = pending_dates(raw, None)
     half = len(dates) // 2
-    merge_latest(rows_loaded_between(raw, dates[half], dates[-1]), store)
-    merge_latest(rows_loaded_between(raw, dates[0], dates[half - 1]) if half else raw.limit(0), store)
-    merge_latest(raw, store)
+    for part in (dates[half:], dates[:half], dates):
+        if part:
+            merge_latest(rows_loaded_between(raw, part[0], part[-1]), store)
     return latest_readings(store)
 
 
@@ -322,8 +328,8 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "summary-incremental")
     run_batches(raw, store, merge_daily_summary, _schedule(raw))
     # Merging the last batch again changes nothing.
-    last = pending_dates(raw, None)[-1]
-    merge_daily_summary(rows_loaded_between(raw, last, last), store)
+    for last in pending_dates(raw, None)[-1:]:
+        merge_daily_summary(rows_loaded_between(raw, last, last), store)
     return incremental_summary(store)
 
 

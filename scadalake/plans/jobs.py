@@ -61,9 +61,10 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
-# Columns that identify a fact row for the repeatable split (never record_sid,
-# which changes between runs).
-SPLIT_KEY = (TURBINE_ID, TIMESTAMP, *MEASURES)
+# Columns that decide which side of the repeatable split a fact row is on. They
+# never change between runs, as record_sid and the last digits of filled
+# measures may.
+SPLIT_KEY = (TURBINE_ID, TIMESTAMP)
 
 COEFFICIENT_SCHEMA = "model string, coef_speed double, coef_direction double, intercept double, train_rows bigint"
 
@@ -131,12 +132,13 @@ def publish_gold(silver: DataFrame, store: TableStore) -> DataFrame:
 
 def build_warehouse(readings: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT) -> WarehouseResult:
     """Bronze, silver and gold from raw readings (see the module notes)."""
-    distinct, report, result = gate(readings, config)
-    _write_bronze(readings, report, store, config)
-    bronze = store.read(BRONZE_TABLE, READING_SCHEMA)
-    silver, fences = publish_silver(bronze, store, config, distinct)
-    fact = publish_gold(silver, store)
-    return WarehouseResult(result, report, fences, fact)
+    with storage.finished_job(store.spark):
+        distinct, report, result = gate(readings, config)
+        _write_bronze(readings, report, store, config)
+        bronze = store.read(BRONZE_TABLE, READING_SCHEMA)
+        silver, fences = publish_silver(bronze, store, config, distinct)
+        fact = publish_gold(silver, store)
+        return WarehouseResult(result, report, fences, fact)
 
 
 def read_fact(store: TableStore) -> DataFrame:

@@ -78,8 +78,9 @@ def warehouse_from_landing(
     """
     # CSV parsing is the costly part of a text scan: parse once into the
     # checkpoint folder, then the gate and the bronze write read Parquet.
-    readings = storage.materialize(scan_landing(spark, landing_root), "landing-rows")
-    return jobs.build_warehouse(readings, store, config)
+    with storage.finished_job(spark):
+        readings = storage.materialize(scan_landing(spark, landing_root), "landing-rows")
+        return jobs.build_warehouse(readings, store, config)
 
 
 def _landing_files(spark: SparkSession, landing_root: str) -> DataFrame:

@@ -58,12 +58,18 @@ class TableStore:
         """Read table ``name``; with ``schema`` the columns come back in its order.
 
         Partition columns are stored in folder names and come back last, so
-        passing the schema restores the written column order and types.
+        passing the schema restores the written column order and types. It
+        also makes a table that was never written read as an empty one.
         """
         reader = self.spark.read.format(self.table_format)
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.load(self.path(name))
+        try:
+            df = reader.load(self.path(name))
+        except AnalysisException as missing:
+            if schema is None or missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            df = self.spark.createDataFrame([], schema)
         if schema is not None:
             df = df.select(*schema.fieldNames())
         return df
@@ -125,6 +131,8 @@ class CatalogTableStore(TableStore):
         writer.saveAsTable(table)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        if schema is not None and not self.exists(name):
+            return self.spark.createDataFrame([], schema)
         df = self.spark.table(self.path(name))
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

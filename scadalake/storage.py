@@ -62,9 +62,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     The returned DataFrame has a short lineage (a Parquet scan), so each
     further action scans the written columns only. The copy stays until the
-    session ends; ``Scratch`` keeps copies for a shorter time.
+    session ends, or until the end of the ``finished_job`` around the call.
     """
     path = new_location(df.sparkSession, label)
+    if _jobs:
+        _jobs[-1].locations.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -104,6 +106,25 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
         space.clear()
 
 
+# The jobs that are running, innermost last.
+_jobs: list[Scratch] = []
+
+
+@contextmanager
+def finished_job(spark: SparkSession) -> Iterator[None]:
+    """A block that leaves only published tables behind.
+
+    Every copy that ``materialize`` makes inside is deleted at the end, also
+    after an error. So nothing that is read later may depend on one.
+    """
+    with scratch(spark) as space:
+        _jobs.append(space)
+        try:
+            yield
+        finally:
+            _jobs.pop()
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     """A location as a Hadoop path, with the file system it lies in."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from scadalake.operators import analytics, ml, warehouse
@@ -12,6 +13,7 @@ from scadalake.plans import jobs
 from scadalake.sources.readings import READING_SCHEMA
 from scadalake.sources.tables import TableStore
 from scadalake.operators.quality import ValidationError
+from scadalake.streaming.jobs import power_anomalies_of
 
 
 def readings(spark, rows):
@@ -57,6 +59,15 @@ def test_two_sigma_includes_the_row_under_test(spark):
     assert analytics.sigma_anomalies(_fact(spark, [3.0] * 10)).count() == 0
 
 
+@pytest.mark.parametrize("value", [0.1, 1234.56])
+@pytest.mark.parametrize("rows", [3, 5, 9])
+def test_equal_readings_are_no_anomalies(spark, value, rows):
+    # The rounded mean of such values differs from the values themselves.
+    fact = _fact(spark, [value] * rows)
+    assert analytics.sigma_anomalies(fact).count() == 0
+    assert power_anomalies_of(fact).count() == 0
+
+
 def test_baseline_deviation_is_null_for_one_row(spark):
     row = analytics.daily_baseline(_fact(spark, [5.0])).first()
     assert row.rows == 1 and row.stddev_power_output is None

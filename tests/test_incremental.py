@@ -5,13 +5,18 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
+from scadalake import storage
 from scadalake.functions.dates import load_date
-from scadalake.plans import incremental
+from scadalake.operators.quality import ValidationError
+from scadalake.plans import incremental, jobs
 from scadalake.sources.readings import READING_SCHEMA
 from scadalake.sources.tables import TableStore
+from scadalake.streaming.jobs import RAW_SCHEMA
 from tests.conftest import close_rows
+from tests.test_rules import readings
 
 
 def test_stopped_bronze_run_leaves_no_visible_rows_and_rerun_loads_once(spark, small_dir, tmp_path):
@@ -65,3 +70,21 @@ def test_merging_a_batch_again_changes_nothing(spark, small_dir, tmp_path):
     latest = incremental.latest_readings(store).collect()
     incremental.merge_latest(batch, store)
     assert close_rows(incremental.latest_readings(store).collect(), latest)
+
+
+def test_queries_accept_an_empty_table(spark, tmp_path):
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    empty.write.parquet(str(tmp_path / "turbine_readings.parquet"))
+    for query in (incremental.bronze_incremental_load, incremental.silver_upsert_latest, incremental.incremental_daily_summary):
+        assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_jobs_leave_no_copies_behind(spark, tmp_path):
+    rows = readings(spark, [(f"2024-01-01 00:{k:02d}:00", 1, 5.0, None if k else 9.0, 100.0) for k in range(20)])
+    folder = storage.checkpoint_root(spark).removeprefix("file:") + "/scadalake"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    jobs.build_warehouse(rows, TableStore(spark, str(tmp_path / "warehouse")))
+    assert set(os.listdir(folder)) <= before
+    with pytest.raises(ValidationError):
+        jobs.build_warehouse(readings(spark, [(None, 1, 1.0, 1.0, 1.0)]), TableStore(spark, str(tmp_path / "other")))
+    assert set(os.listdir(folder)) <= before

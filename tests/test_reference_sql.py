@@ -13,12 +13,12 @@ import os
 import duckdb
 import pytest
 
-from scadalake.plans import gold, landing, models, quality, silver, statistics
+from scadalake.plans import fleet, gold, landing, models, quality, silver, statistics
 from scadalake.plans.sql_common import with_fact
 from tests.conftest import close_rows
 
-MODULES = (quality, silver, gold, statistics, models, landing)
-TABLES = ("turbine_readings", "reading_lines", "turbines", "sites")
+MODULES = (quality, silver, gold, statistics, fleet, models, landing)
+TABLES = ("turbine_readings", "reading_lines", "turbines", "turbine_ratings", "sites")
 
 
 def _cases():
