@@ -33,3 +33,13 @@ def may_hold(keys: DataFrame):
         return pa.array((wanted[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1)
 
     return lambda key: held(_bit(key))
+
+
+def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The rows whose key isn't in the one column of ``dropped``; rows without a key stay.
+
+    Only rows that the filter can't clear are shuffled.
+    """
+    candidate = may_hold(dropped)(F.col(key))
+    touched = rows.where(candidate).join(dropped.select(F.col(dropped.columns[0]).alias("_dropped")), F.col(key) == F.col("_dropped"), "left_anti")
+    return rows.where(~candidate).unionByName(touched)

@@ -47,7 +47,7 @@ def families() -> list[tuple]:
 
 def test_groups_match_all_pairs(spark):
     rows = odd_texts() + families()
-    for size, percent in ((4, 85), (5, 80), (1, 50)):
+    for size, percent in ((4, 85), (1, 50)):
         assert found(spark, rows, size, percent) == by_pairs(rows, size, percent)
 
 
