@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scadalake import storage
 from scadalake.llm import chunk_dedup, jaccard_groups, phrase_index, quality_divergence, sentencepiece_codec
-from scadalake.llm.key_filter import may_hold
+from scadalake.llm.key_filter import without
 from scadalake.llm.pieces import Pieces
 from scadalake.llm.queries import VOCABULARY
 
@@ -36,7 +36,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     with storage.scratch(spark) as scratch:
         groups = jaccard_groups.similar_groups(docs, scratch, size=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT)
         copies = storage.materialize(groups.where("component <> key").select("key"), "near-copies")
-    return _without(docs, copies)
+    return without(docs, "doc_id", copies)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         index = scratch.table(phrase_index.build_index(docs), "phrase-index")
         found = phrase_index.contamination(index, items)
         contaminated = storage.materialize(found.where("contaminated").select("key"), "contaminated")
-    return _without(docs, contaminated)
+    return without(docs, "doc_id", contaminated)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,13 +63,6 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return sentencepiece_codec.encode(docs, pieces)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``dropped``; only those that may be are shuffled."""
-    candidate = may_hold(dropped)(F.col("doc_id"))
-    touched = docs.where(candidate).join(dropped, F.col("doc_id") == F.col("key"), "left_anti")
-    return docs.where(~candidate).unionByName(touched)
-
-
 STAGES = [
     ("quality rules", keep_quality),
     ("n-gram Jaccard join", keep_one_of_similar),
