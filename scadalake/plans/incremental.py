@@ -27,9 +27,9 @@ committed, in date order, and merge them into their tables:
     is recomputed in full (from the distinct readings, without re-reading or
     re-deduplicating the raw history).
 
-A run processes the pending batches up to ``max_batches`` at once (a job that
-was down for a while catches up in one run); the tables after each run equal
-those of merging every batch one by one.
+Bronze commits every batch on its own. A merge may take several pending batches
+at once (a job that was down for a while catches up in one run); its tables then
+equal those of merging the batches one by one.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,13 +79,15 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 
 _DATE_KEY = T.StructField("date_key", T.StringType())
+_PART = T.StructField("part", T.StringType())
+_UNDATED_PARTS = 64
 BRONZE_BATCH_SCHEMA = _with(
     READING_SCHEMA,
     T.StructField("load_ts", T.TimestampType()),
     T.StructField("load_date", T.DateType()),
     T.StructField("run_id", T.StringType()),
 )
-DISTINCT_SCHEMA = _with(READING_SCHEMA, _DATE_KEY)
+DISTINCT_SCHEMA = _with(READING_SCHEMA, _DATE_KEY, _PART)
 
 
 class BatchLog:
@@ -111,10 +113,10 @@ class BatchLog:
 
 def pending_dates(raw: DataFrame, after: date | None) -> list[date]:
     """Load dates present in ``raw`` after ``after``, ascending (one per calendar day)."""
-    dates = raw.select(load_date("load_ts").alias("d")).distinct()
     if after is not None:
-        dates = dates.where(F.col("d") > F.lit(after))
-    return sorted(r.d for r in dates.collect())
+        # A range on the stored column, so that scans skip what is loaded already.
+        raw = raw.where(F.col("load_ts") >= F.timestamp_micros(F.lit(_micros(after + timedelta(days=1)))))
+    return sorted(r.d for r in raw.select(load_date("load_ts").alias("d")).distinct().collect())
 
 
 def _micros(d: date) -> int:
@@ -129,24 +131,33 @@ def rows_loaded_between(raw: DataFrame, first: date, last: date) -> DataFrame:
     return raw.where((F.col("load_ts") >= start) & (F.col("load_ts") < end))
 
 
-def _day_filter(days: list) -> Column:
-    known = [d for d in days if d is not None]
-    cond = F.col("date_key").isin(known) if known else F.lit(False)
-    return cond | F.col("date_key").isNull() if None in days else cond
+def _with_part(df: DataFrame) -> DataFrame:
+    """Add the partition of the merged tables that a row belongs to.
+
+    That is its event day. Rows without one are spread by turbine, so that a
+    merge doesn't rewrite all undated rows ever loaded.
+    """
+    undated = F.concat(F.lit("undated-"), F.pmod(F.xxhash64(TURBINE_ID), F.lit(_UNDATED_PARTS)).cast("string"))
+    return df.withColumn("part", F.coalesce("date_key", undated))
+
+
+def _parts_of(df: DataFrame) -> list[str]:
+    """The partitions that a batch's rows belong to."""
+    return [row.part for row in df.select("part").distinct().collect()]
 
 
 def load_bronze_batches(raw: DataFrame, store: TableStore, max_batches: int | None = None) -> list[date]:
-    """Load the next batches into the incremental bronze table; returns their dates."""
+    """Append the next load dates to the incremental bronze table, each as a
+    batch that is committed on its own; returns the dates."""
     log = BatchLog(store, INCREMENTAL_BRONZE)
     dates = pending_dates(raw, log.last())[:max_batches]
-    if not dates:
-        return []
-    run_id = uuid.uuid4().hex
-    rows = rows_loaded_between(raw, dates[0], dates[-1]).select(
-        *READING_COLUMNS, "load_ts", load_date("load_ts").alias("load_date"), F.lit(run_id).alias("run_id")
-    )
-    store.write(rows, INCREMENTAL_BRONZE, partition_by=(TURBINE_ID,), mode="append")
-    log.commit(dates, run_id)
+    for day in dates:
+        run_id = uuid.uuid4().hex
+        rows = rows_loaded_between(raw, day, day).select(
+            *READING_COLUMNS, "load_ts", load_date("load_ts").alias("load_date"), F.lit(run_id).alias("run_id")
+        )
+        store.write(rows, INCREMENTAL_BRONZE, partition_by=(TURBINE_ID,), mode="append")
+        log.commit([day], run_id)
     return dates
 
 
@@ -168,28 +179,27 @@ LATEST_SCHEMA = T.StructType(
         *[T.StructField(m, T.DoubleType()) for m in MEASURES],
         T.StructField("source_file", T.StringType()),
         T.StructField("load_ts", T.TimestampType()),
-        _DATE_KEY,
+        _PART,
     ]
 )
 
 
 def merge_latest(batch: DataFrame, store: TableStore) -> None:
     """Upsert ``batch`` into the latest-version table (see the module notes)."""
-    incoming = batch.select(*LATEST_COLUMNS).withColumn("date_key", date_key(TIMESTAMP))
-    days = [r[0] for r in incoming.select("date_key").distinct().collect()]
+    incoming = _with_part(batch.select(*LATEST_COLUMNS).withColumn("date_key", date_key(TIMESTAMP))).drop("date_key")
     merged = incoming
     if store.exists(LATEST_TABLE):
-        current = store.read(LATEST_TABLE, LATEST_SCHEMA).where(_day_filter(days))
+        current = store.read(LATEST_TABLE, LATEST_SCHEMA).where(F.col("part").isin(_parts_of(incoming)))
         merged = current.unionByName(incoming)
     # Latest load, then greatest source file; versions still tied are ordered
     # by their measures (a value beats NULL) so the pick is deterministic.
     order = F.struct("load_ts", "source_file", *MEASURES)
     latest = (
         merged.groupBy(TURBINE_ID, TIMESTAMP)
-        .agg(F.max_by(F.struct(*LATEST_COLUMNS, "date_key"), order).alias("v"))
+        .agg(F.max_by(F.struct(*LATEST_COLUMNS, "part"), order).alias("v"))
         .select("v.*")
     )
-    store.write(latest, LATEST_TABLE, partition_by=("date_key",), replace_partitions=True)
+    store.write(latest, LATEST_TABLE, partition_by=("part",), replace_partitions=True)
 
 
 def latest_readings(store: TableStore) -> DataFrame:
@@ -202,18 +212,18 @@ _KEY_COLUMNS = READING_COLUMNS
 def merge_distinct(batch: DataFrame, store: TableStore) -> tuple[DataFrame, list]:
     """Add the batch's distinct readings to the distinct-readings state.
 
-    Returns (the batch's distinct readings with date_key, the event days it
-    touches). Only state partitions of those days are read and rewritten.
+    Returns (the batch's distinct readings with date_key, the partitions they
+    belong to). Only those partitions of the state are read and rewritten.
     """
-    incoming = cleaning.deduplicate(batch).withColumn("date_key", date_key(TIMESTAMP))
+    incoming = _with_part(cleaning.deduplicate(batch).withColumn("date_key", date_key(TIMESTAMP)))
     incoming = storage.materialize(incoming, "batch-distinct")
-    days = [r[0] for r in incoming.select("date_key").distinct().collect()]
+    parts = _parts_of(incoming)
     merged = incoming
     if store.exists(DISTINCT_STATE):
-        current = store.read(DISTINCT_STATE, DISTINCT_SCHEMA).where(_day_filter(days))
+        current = store.read(DISTINCT_STATE, DISTINCT_SCHEMA).where(F.col("part").isin(parts))
         merged = current.unionByName(incoming).dropDuplicates(list(_KEY_COLUMNS))
-    store.write(merged, DISTINCT_STATE, partition_by=("date_key",), replace_partitions=True)
-    return incoming, days
+    store.write(merged, DISTINCT_STATE, partition_by=("part",), replace_partitions=True)
+    return incoming, parts
 
 
 def distinct_readings(store: TableStore) -> DataFrame:
@@ -227,9 +237,9 @@ def merge_daily_summary(batch: DataFrame, store: TableStore, measure: str = POWE
 
 
 def _merge_daily_summary(batch: DataFrame, store: TableStore, measure: str) -> None:
-    incoming, days = merge_distinct(batch, store)
+    incoming, parts = merge_distinct(batch, store)
     touched = incoming.select(TURBINE_ID, "date_key").distinct()
-    state = distinct_readings(store).where(_day_filter(days))
+    state = distinct_readings(store).where(F.col("part").isin(parts))
     fresh = (
         state.join(touched, [state[TURBINE_ID] == touched[TURBINE_ID], state["date_key"].eqNullSafe(touched["date_key"])], "left_semi")
         .groupBy(TURBINE_ID, "date_key")
@@ -241,14 +251,14 @@ def _merge_daily_summary(batch: DataFrame, store: TableStore, measure: str) -> N
         )
     )
     if store.exists(INCREMENTAL_SUMMARY):
-        current = store.read(INCREMENTAL_SUMMARY, SUMMARY_SCHEMA).where(_day_filter(days))
+        current = store.read(INCREMENTAL_SUMMARY, _with(SUMMARY_SCHEMA, _PART)).where(F.col("part").isin(parts))
         kept = current.join(
             touched,
             [current[TURBINE_ID] == touched[TURBINE_ID], current["date_key"].eqNullSafe(touched["date_key"])],
             "left_anti",
         )
-        fresh = kept.unionByName(fresh)
-    store.write(fresh, INCREMENTAL_SUMMARY, partition_by=("date_key",), replace_partitions=True)
+        fresh = kept.drop("part").unionByName(fresh)
+    store.write(_with_part(fresh), INCREMENTAL_SUMMARY, partition_by=("part",), replace_partitions=True)
 
 
 SUMMARY_SCHEMA = T.StructType(
@@ -305,8 +315,7 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = data.raw_readings(spark, data_dir)
     store = _store(spark, "bronze-incremental")
     load_bronze_batches(raw, store, max_batches=3)
-    while load_bronze_batches(raw, store, max_batches=len(pending_dates(raw, None)) // 3 + 1):
-        pass
+    load_bronze_batches(raw, store)
     return committed_bronze(store)
 
 
