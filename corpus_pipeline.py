@@ -40,11 +40,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; documents of nothing else go."""
+    """Cut passages that an earlier document holds; documents of nothing else go.
+
+    The stored number of characters follows the text.
+    """
     with storage.scratch(spark) as scratch:
         passages = storage.materialize(chunk_dedup.repeated_passages(docs, scratch), "passages")
     cut = chunk_dedup.remove_repeats(docs, passages)
-    return cut.where(F.col("text") != "")
+    return cut.where(F.col("text") != "").withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
