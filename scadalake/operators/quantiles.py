@@ -188,14 +188,3 @@ def _refine(valid: DataFrame, vx: Column, brackets, buckets: int) -> None:
         i = intervals.index((b.lo, b.hi))
         part = [h for h in hist if i * buckets <= h[0] < (i + 1) * buckets]
         _locate(part, b, b.below)
-
-
-def approx_quantiles(df: DataFrame, column: str, probabilities=(0.25, 0.75), accuracy: int = 10_000) -> DataFrame:
-    """One row: n (exact count of values neither NULL nor NaN) and an array of
-    approximate quantiles whose rank error is at most ``n / accuracy``."""
-    x = F.col(column)
-    valid = df.where(x.isNotNull() & ~F.isnan(x))
-    return valid.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(x, list(probabilities), accuracy).alias("quantiles"),
-    )

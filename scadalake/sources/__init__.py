@@ -3,7 +3,6 @@
 from scadalake.sources.landing import audit_landing_lines, field_count, relative_file_name
 from scadalake.sources.readings import (
     READING_SCHEMA,
-    read_raw_readings,
     read_readings_csv,
     reading_columns,
     typed_readings,
@@ -16,7 +15,6 @@ __all__ = [
     "TableStore",
     "audit_landing_lines",
     "field_count",
-    "read_raw_readings",
     "read_readings_csv",
     "reading_columns",
     "relative_file_name",

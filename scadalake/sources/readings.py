@@ -106,8 +106,3 @@ def read_readings_csv(
 def reading_columns(df: DataFrame) -> DataFrame:
     """The five reading columns of a wider table, in reading order."""
     return df.select(*READING_COLUMNS)
-
-
-def read_raw_readings(spark: SparkSession, path: str) -> DataFrame:
-    """The raw reading table (the five columns plus load columns) from Parquet."""
-    return spark.read.parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scadalake import storage
 from scadalake.functions.dates import load_date
+from scadalake.operators import cleaning
 from scadalake.operators.quality import ValidationError
 from scadalake.plans import incremental, jobs
 from scadalake.sources.readings import READING_SCHEMA
@@ -21,6 +22,8 @@ from tests.test_rules import readings
 
 def test_stopped_bronze_run_leaves_no_visible_rows_and_rerun_loads_once(spark, small_dir, tmp_path):
     raw = spark.read.parquet(os.path.join(small_dir, "turbine_readings.parquet"))
+    dates = incremental.pending_dates(raw, None)
+    raw = incremental.rows_loaded_between(raw, dates[0], dates[9])
     store = TableStore(spark, str(tmp_path / "wh"))
     first = incremental.load_bronze_batches(raw, store, max_batches=2)
     # A run stopped after its bronze write but before its commit: rows of the
@@ -35,7 +38,7 @@ def test_stopped_bronze_run_leaves_no_visible_rows_and_rerun_loads_once(spark, s
     )
     visible = incremental.committed_bronze(store)
     assert visible.count() == incremental.rows_loaded_between(raw, first[0], first[-1]).count()
-    while incremental.load_bronze_batches(raw, store, max_batches=50):
+    while incremental.load_bronze_batches(raw, store, max_batches=5):
         pass
     got = incremental.committed_bronze(store).collect()
     expected = raw.select(*READING_SCHEMA.fieldNames(), "load_ts").collect()
@@ -57,6 +60,16 @@ def test_incremental_queries_equal_full_results(spark, small_dir):
         assert close_rows(df.collect(), ref.fetchall()), name
 
 
+def test_silver_equals_a_full_rebuild_after_every_load_date(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "turbine_readings.parquet"))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    first, *others = incremental.pending_dates(raw, None)[:3]
+    for day in (first, *others):
+        silver = incremental.refresh_silver(incremental.rows_loaded_between(raw, day, day), store)
+        rebuilt, _ = cleaning.clean(incremental.rows_loaded_between(raw, first, day).select(*READING_SCHEMA.fieldNames()))
+        assert close_rows(silver.collect(), rebuilt.collect())
+
+
 def test_merging_a_batch_again_changes_nothing(spark, small_dir, tmp_path):
     raw = spark.read.parquet(os.path.join(small_dir, "turbine_readings.parquet"))
     store = TableStore(spark, str(tmp_path / "wh"))

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from scadalake.operators.quantiles import approx_quantiles, exact_quantiles, target_rank
+from scadalake.operators.quantiles import exact_quantiles, target_rank
 
 
 def brute_force(values, p):
@@ -47,10 +47,3 @@ def test_heavy_repeated_value_and_tiny_inputs(spark):
 def test_infinities_count_as_values(spark):
     values = [float("-inf")] * 3 + [1.0]
     assert exact_quantiles(frame(spark, values), "x").values == (float("-inf"), float("-inf"))
-
-
-def test_approximate_quartiles_are_exact_on_small_inputs(spark):
-    values = [float(v) for v in range(1, 101)] + [float("nan"), None]
-    row = approx_quantiles(frame(spark, values), "x").first()
-    assert row.n == 100
-    assert list(row.quantiles) == [25.0, 75.0]
