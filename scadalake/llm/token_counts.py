@@ -10,6 +10,7 @@ only neighbours that merging would leave apart may follow each other.
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,6 +26,7 @@ _TEXTS_AT_ONCE = 1_000
 _SLAB_BYTES = 1_000_000
 _CHARACTERS_AT_ONCE = 250_000
 _MOST_KNOWN_WORDS = 1_000_000
+_LENGTH_BITS = 16
 
 
 class WordCounts:
@@ -45,10 +47,10 @@ class WordCounts:
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
-        """Finds every piece that a search may use; its values are id and length."""
+        """Finds every piece that a search may use; a value holds the piece's id and, in its low bits, its length."""
         result = ahocorasick.Automaton()
         for place in np.flatnonzero(self.pieces.reachable).tolist():
-            result.add_word(self.pieces.texts[place], (place, len(self.pieces.texts[place])))
+            result.add_word(self.pieces.texts[place], (place << _LENGTH_BITS) + len(self.pieces.texts[place]))
         result.make_automaton()
         return result
 
@@ -85,10 +87,10 @@ class WordCounts:
         """The number of pieces of words that all have ``size`` characters."""
         pieces = self.pieces
         # A line break lies between the words, and in no piece.
-        found = np.array([(last, *value) for last, value in self.automaton.iter("\n".join(words))], dtype=np.int64).reshape(-1, 3)
+        found = np.fromiter(chain.from_iterable(self.automaton.iter("\n".join(words))), dtype=np.int64).reshape(-1, 2)
         row, end = np.divmod(found[:, 0], size + 1)
         order = np.argsort(end, kind="stable")
-        row, piece, width = row[order], found[order, 1], found[order, 2]
+        row, piece, width = row[order], found[order, 1] >> _LENGTH_BITS, found[order, 1] & ((1 << _LENGTH_BITS) - 1)
         bounds = np.searchsorted(end[order], np.arange(size + 1))
         codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).reshape(-1, size)
         # An unknown character takes a piece for each of its bytes.
