@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scadalake.llm.components import connected_components
-from scadalake.llm.key_filter import may_hold
+from scadalake.llm.key_filter import may_hold, without
 from scadalake.llm.text import NOT_WHITE_SPACE, Slab, counts, gather, mix, slabs, windows
 from scadalake.storage import Scratch
 
@@ -210,15 +210,18 @@ def similar_groups(docs: DataFrame, scratch: Scratch, key: str = "doc_id", text:
     full = texts.where("size > 0")
     same = ["size", "digest", "digest2"]
     copies = scratch.table(full.groupBy(*same).agg(F.min("key").alias("key"), F.first("start").alias("start")), "copies")
-    groups = copies.groupBy("size", "start").agg(F.min("key").alias("leader"), F.count("*").alias("members"))
-    members = scratch.table(copies.join(groups, ["size", "start"]).select("key", "leader", "members"), "members")
-    leaders = members.where("key = leader").select("key", "members")
-    entries = full.select("key", "size", "prefix").join(leaders, "key").select("key", "size", "members", F.posexplode("prefix").alias("place", "gram"))
+    groups = copies.groupBy("size", "start").agg(F.min("key").alias("leader"))
+    members = scratch.table(copies.join(groups, ["size", "start"]).select("key", "leader"), "members")
+    # Each group enters with its leader. A second member makes it meet itself, if it has one.
+    seconds = members.where("key <> leader").groupBy("leader").agg(F.min("key").alias("key"))
+    entering = members.where("key = leader").select("key").unionByName(seconds.select("key"))
+    absent = scratch.table(full.select("key").join(entering, "key", "left_anti"), "absent")
+    entries = without(full.select("key", "size", "prefix"), "key", absent).select("key", "size", F.posexplode("prefix").alias("place", "gram"))
     # Sets of very different size can't be similar, so each size class has a first comparison of its own.
     size_class = F.floor(F.log(F.col("size").cast("double")) / float(-np.log(percent / 100)))
     first = F.min(F.struct("place", "key", "size")).over(Window.partitionBy("gram", size_class))
-    meeting = entries.withColumn("others", F.sum("members").over(Window.partitionBy("gram"))).where("others > 1").withColumn("hub", first)
-    meeting = scratch.table(meeting.drop("others", "members"), "meetings")
+    meeting = entries.withColumn("others", F.count("*").over(Window.partitionBy("gram"))).where("others > 1").withColumn("hub", first)
+    meeting = scratch.table(meeting.drop("others"), "meetings")
 
     verifier = _Verifier(docs, full, key, text, size, percent, scratch)
     hubs = meeting.alias("x").where("hub.key <> key").where(_may_match("x", "hub", percent))
