@@ -10,7 +10,7 @@ path is left.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow.fs
@@ -56,6 +56,7 @@ class SortedKeys:
 class Pieces:
     """A vocabulary; ids index ``texts`` and ``scores``. The id after the last stands for an unknown character."""
 
+    model: bytes
     merges: bool
     texts: list[str]
     scores: np.ndarray
@@ -85,6 +86,7 @@ class Pieces:
             raise ValueError("only models with byte fallback, plain normalisation and leading spaces are supported")
         of_kind = np.array([piece.type for piece in proto.pieces])
         return cls(
+            model=model,
             merges=proto.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE,
             texts=texts,
             scores=np.array([piece.score for piece in proto.pieces], dtype=np.float32),
@@ -92,10 +94,6 @@ class Pieces:
             byte_ids=np.flatnonzero(of_kind == kinds.BYTE),
         )
 
-    def prepare(self) -> None:
-        """Build the lookup tables now, so that they are shipped along."""
-        _ = self.keys, self.merges and self._joint_times
-
     @property
     def unknown(self) -> int:
         """The id that stands for a character without a piece."""
@@ -238,6 +236,16 @@ class Pieces:
         return result
 
 
+@lru_cache(maxsize=1)
+def shared_pieces(model: bytes) -> Pieces:
+    """The vocabulary in the bytes of a model file, built once in each process.
+
+    Tasks are sent the small file, not the tables, of which each task would
+    hold a copy.
+    """
+    return Pieces.parse(model)
+
+
 def _ranks(values: np.ndarray) -> np.ndarray:
     """Ranks from 0; equal values share one."""
     return np.unique(values, return_inverse=True)[1]

@@ -15,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from scadalake.llm.pieces import SPACE, Pieces, hash_powers, prefix_hashes
+from scadalake.llm.pieces import SPACE, Pieces, hash_powers, prefix_hashes, shared_pieces
 from scadalake.llm.text import Slab, gather, slabs
 
 _TEXTS_AT_ONCE = 1_000
@@ -91,7 +91,7 @@ class WordIds:
     @classmethod
     def of(cls, pieces: Pieces) -> WordIds:
         """The words that this Python process has met with a vocabulary, also in earlier tasks."""
-        if cls._latest is None or cls._latest.pieces.texts != pieces.texts or cls._latest.pieces.merges != pieces.merges:
+        if cls._latest is None or cls._latest.pieces is not pieces:
             cls._latest = cls(pieces)
         return cls._latest
 
@@ -206,25 +206,30 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", ids: str = "piec
     ``ids`` is replaced. Rows leave in small batches, so memory doesn't grow
     with the number of rows that Spark sends at once.
     """
-    pieces.prepare()
+    model = pieces.model
     names = [name for name in (docs.columns if keep is None else keep) if name != ids]
+    read = [name for name in names if name != text]
 
     def encoder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds.of(pieces)
+        words = WordIds.of(shared_pieces(model))
         for batch in batches:
             for row in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 *others, texts = batch.slice(row, _TEXTS_AT_ONCE).columns
-                yield pa.RecordBatch.from_arrays([*others, encode_texts(words, texts)], [*names, ids])
+                columns = dict(zip(read, others)) | {text: texts}
+                yield pa.RecordBatch.from_arrays([*(columns[name] for name in names), encode_texts(words, texts)], [*names, ids])
+            pa.default_memory_pool().release_unused()
 
-    schema = StructType([*(docs.schema[name] for name in names), StructField(ids, ArrayType(IntegerType()))])
-    return docs.select(*names, F.col(text).cast("string").alias("_text")).mapInArrow(encoder, schema)
+    fields = [StructField(name, StringType()) if name == text else docs.schema[name] for name in names]
+    return docs.select(*read, F.col(text).cast("string")).mapInArrow(encoder, StructType([*fields, StructField(ids, ArrayType(IntegerType()))]))
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:
     """The text of a column of piece ids."""
 
+    model = pieces.model
+
     @F.arrow_udf("string")
     def decoder(lists: pa.Array) -> pa.Array:
-        return decode_ids(pieces, lists)
+        return decode_ids(shared_pieces(model), lists)
 
     return decoder.asNondeterministic()(ids)

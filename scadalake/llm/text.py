@@ -118,7 +118,7 @@ class Slab:
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span's bytes."""
-        powers, inverses = _powers(max(SLAB_BYTES, 1 << len(self.data).bit_length()))
+        powers, inverses = _powers(max(1 << 20, 1 << len(self.data).bit_length()))
         total = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * powers[: len(self.data)], out=total[1:])
         return mix((total[end] - total[start]) * inverses[start] + (end - start).astype(np.uint64))

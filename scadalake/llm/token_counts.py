@@ -19,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scadalake.llm.pieces import SPACE, Pieces
+from scadalake.llm.pieces import SPACE, Pieces, shared_pieces
 from scadalake.llm.text import Slab, gather, slabs
 
 _TEXTS_AT_ONCE = 1_000
 _SLAB_BYTES = 1_000_000
 _CHARACTERS_AT_ONCE = 250_000
-_MOST_KNOWN_WORDS = 1_000_000
+_MOST_KNOWN_WORDS = 500_000
 _LENGTH_BITS = 16
 
 
@@ -41,7 +41,7 @@ class WordCounts:
     @classmethod
     def of(cls, pieces: Pieces) -> WordCounts:
         """The words that this Python process has met with a vocabulary, also in earlier tasks."""
-        if cls._latest is None or cls._latest.pieces.texts != pieces.texts or cls._latest.pieces.merges != pieces.merges:
+        if cls._latest is None or cls._latest.pieces is not pieces:
             cls._latest = cls(pieces)
         return cls._latest
 
@@ -130,10 +130,10 @@ def count_pieces(words: WordCounts, texts: pa.Array) -> pa.Array:
 
 def token_count(text: Column, pieces: Pieces) -> Column:
     """The number of pieces of a text column."""
-    pieces.prepare()
+    model = pieces.model
 
     @F.arrow_udf("long")
     def counter(texts: pa.Array) -> pa.Array:
-        return count_pieces(WordCounts.of(pieces), texts)
+        return count_pieces(WordCounts.of(shared_pieces(model)), texts)
 
     return counter.asNondeterministic()(text.cast("string"))
