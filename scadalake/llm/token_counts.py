@@ -25,7 +25,7 @@ from scadalake.llm.text import Slab, gather, slabs
 _TEXTS_AT_ONCE = 1_000
 _SLAB_BYTES = 1_000_000
 _CHARACTERS_AT_ONCE = 250_000
-_MOST_KNOWN_WORDS = 500_000
+_MOST_KNOWN_WORDS = 3_000_000
 _LENGTH_BITS = 16
 
 
