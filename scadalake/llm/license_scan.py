@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scadalake import storage
+
 # Usual notices, by SPDX identifier: what headers say, and how the licence texts begin.
 NOTICES = {
     "Apache-2.0": [
@@ -54,6 +56,8 @@ def notices_found(files: DataFrame, path: str = "path", text: str = "text", min_
     lines = texts.select("path", F.explode(F.split("text", "\n")).alias("line"))
     whole = texts.where(F.col("path").rlike(LICENCE_FILE)).select("path", F.col("text").alias("line"))
     lines = lines.unionByName(whole).where(F.col("line").rlike(_SPEAKS_OF_LICENSING)).select("path", F.array_sort(_terms(F.col("line"))).alias("terms"))
+    # Few lines speak of licensing: written once, they are all that the steps below read.
+    lines = storage.materialize(lines, "licence-lines")
     distinct = lines.select("terms").distinct()
 
     notices = spark.createDataFrame([(name, notice) for name, own in NOTICES.items() for notice in own], "license string, notice string")
@@ -63,6 +67,7 @@ def notices_found(files: DataFrame, path: str = "path", text: str = "text", min_
     frequency = each.groupBy("term").agg(F.count("*").alias("texts"))
     # A word's weight falls with the number of different lines that hold it.
     weights = each.join(frequency, "term").select("terms", "term", (F.col("times") / F.log2(1.0 + F.col("texts"))).alias("weight"))
+    weights = storage.materialize(weights, "licence-words")
     lengths = weights.groupBy("terms").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
 
     of_notices = weights.join(F.broadcast(notices), "terms").select("license", F.col("terms").alias("notice"), "term", F.col("weight").alias("other"))
@@ -87,7 +92,7 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", min_
     have a null licence. Rows that share a path get the same result, once;
     rows without a path are left out.
     """
-    own = notices_found(files, path, text, min_cosine)
+    own = storage.materialize(notices_found(files, path, text, min_cosine), "licence-notices")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     licensed = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(F.min("license").alias("inherited"))
 
