@@ -57,6 +57,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return result[0], result[1]
 
 
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run values[start:end]; equal runs get equal hashes."""
+    powers, inverses = _powers(max(1 << 20, 1 << len(values).bit_length()))
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[: len(values)], out=total[1:])
+    return mix((total[end] - total[start]) * inverses[start] + (end - start).astype(np.uint64))
+
+
 @dataclass(frozen=True)
 class Spans:
     """Byte spans of a slab in reading order, each with the text it lies in."""
@@ -118,10 +126,7 @@ class Slab:
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span's bytes."""
-        powers, inverses = _powers(max(1 << 20, 1 << len(self.data).bit_length()))
-        total = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * powers[: len(self.data)], out=total[1:])
-        return mix((total[end] - total[start]) * inverses[start] + (end - start).astype(np.uint64))
+        return run_hashes(_BYTE_VALUES[self.data], start, end)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of a value given for each byte."""

@@ -46,3 +46,24 @@ def test_null_text_stays_null(spark):
     with storage.scratch(spark) as scratch:
         result = chunk_dedup.remove_repeats(frame, chunk_dedup.repeated_passages(frame, scratch))
         assert {row.doc_id: row.text for row in result.collect()} == {1: None, 2: docs[1][1], 3: ""}
+
+
+def test_text_made_of_words_from_many_places_stays(spark):
+    sources = [prose(200 + k, 300) for k in range(30)]
+    # Stretches of 30 words, each from another text: all have occurred before, but no 50 words together.
+    mixed = " ".join(" ".join(source.split()[5 * k : 5 * k + 30]) for k, source in enumerate(sources))
+    rows = [(k, text, "en", "x", 1) for k, text in enumerate([*sources, mixed])]
+    assert cut(spark, rows) == [(row[0], row[1], 0) for row in rows]
+
+
+def test_the_original_is_any_earlier_text_that_holds_the_passage(spark):
+    passage = prose(4, 60)
+    part = " ".join(passage.split()[15:45])
+    texts = [f"{prose(5, 40)} {part} {prose(6, 40)}", f"two {passage} two", f"three {passage} three"]
+    result = cut(spark, [(k, text, "en", "x", 1) for k, text in enumerate(texts)])
+    assert result == [(0, texts[0], 0), (1, texts[1], 0), (2, "three three", 60)]
+
+
+def test_a_text_that_repeats_itself_keeps_the_first_passage(spark):
+    passage = prose(8, 70)
+    assert cut(spark, [(1, f"{passage} and {passage} end", "en", "x", 1), (2, "so " * 130, "en", "x", 1)]) == [(1, f"{passage} and end", 70), (2, " ".join(["so"] * 50), 80)]
