@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from scadalake.llm.license_scan import file_licences
 
 SCHEMA = "path string, text string, license string"
@@ -34,3 +36,19 @@ def test_own_notice_then_nearest_folder(spark):
 def test_no_licence_anywhere_and_no_files(spark):
     assert [tuple(row) for row in file_licences(spark.createDataFrame([("a/b", "text", "x")], SCHEMA)).collect()] == [("a/b", None, None, None)]
     assert file_licences(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_tags_wrapped_headers_and_full_texts(spark):
+    gnu = "# This {0} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {1}General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\nimport os\n"
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in (resources.files("scadalake.llm") / "licences").iterdir()}
+    files = [
+        ("tag.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;", "GPL-2.0"),
+        ("two.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"),
+        ("gpl.py", "#!/usr/bin/python\n# Copyright 2020 Some One\n#\n" + gnu.format("program", ""), "GPL-3.0"),
+        ("lgpl.py", gnu.format("library", "Lesser "), "LGPL-3.0"),
+        ("agpl.py", gnu.format("program", "Affero "), "AGPL-3.0"),
+        ("bsd.c", "/*\n" + texts["BSD-2-Clause"] + "\n*/\nint main() {}", "BSD-2-Clause"),
+        *((f"{name}/LICENSE", "Copyright 2020 Some One\n\n" + text, name) for name, text in texts.items()),
+    ]
+    found = {row.path: row.license for row in file_licences(spark.createDataFrame(files, SCHEMA)).collect()}
+    assert found == {path: name for path, _, name in files}
