@@ -67,3 +67,10 @@ def test_the_original_is_any_earlier_text_that_holds_the_passage(spark):
 def test_a_text_that_repeats_itself_keeps_the_first_passage(spark):
     passage = prose(8, 70)
     assert cut(spark, [(1, f"{passage} and {passage} end", "en", "x", 1), (2, "so " * 130, "en", "x", 1)]) == [(1, f"{passage} and end", 70), (2, " ".join(["so"] * 50), 80)]
+
+
+def test_passages_of_just_enough_words_go_whatever_their_words(spark):
+    # Passages whose own words once gave so few cuts that they stayed.
+    passages = [prose(seed, 50) for seed in (1926, 2012, 2640, 2686, 2874, 3543, 4512, 5954, 6247, 6306)]
+    rows = [(copy + k, f"a{copy + k} {text} b{copy + k}", "en", "x", 1) for copy in (0, 100) for k, text in enumerate(passages)]
+    assert cut(spark, rows) == [(k, rows[k][1], 0) for k in range(10)] + [(100 + k, f"a{100 + k} b{100 + k}", 50) for k in range(10)]
