@@ -35,7 +35,7 @@ _ARTICLES = ("article", "main")
 _TEXT = "#text"
 _VARIES = 0
 _SALTS = 32
-# Share of a block's text that one inner block must hold for the article to lie in it.
+# Share of the text in article and main elements that the one with the article must hold.
 _MAIN_SHARE = 0.8
 
 
@@ -142,21 +142,30 @@ class Wrapper:
 def article_path(wrapper: Wrapper) -> tuple[str, ...]:
     """The keys that lead from the page to the block with the article.
 
-    That is the innermost article or main element with most of the text in
-    such elements; without one, the innermost block with most of all text.
+    That is the outermost article or main element with most of the text in
+    such elements, or the block around it that also holds the headline. Without
+    one, it is the innermost block that leaves out no text but boilerplate.
     """
     found = [(path, own) for path, own in _blocks(wrapper, ()) if own.key.split(".")[0] in _ARTICLES]
     if found:
         most = max(own.slot_characters() for _, own in found)
-        return max((path for path, own in found if own.slot_characters() >= _MAIN_SHARE * most), key=len)
+        path, block = min(((path, own) for path, own in found if own.slot_characters() >= _MAIN_SHARE * most), key=lambda place: len(place[0]))
+        around = {(): wrapper} | dict(_blocks(wrapper, ()))
+        outer = (path[:depth] for depth in range(len(path) - 1, -1, -1) if _has_headline(around[path[:depth]]))
+        return path if _has_headline(block) else next(outer, path)
     path, block = (), wrapper
     while True:
         inner = max((part for part in block.parts if part.key != _TEXT), key=Wrapper.slot_characters, default=None)
-        if inner is None or inner.repeated or not inner.slot_characters() or inner.slot_characters() < _MAIN_SHARE * block.slot_characters():
+        if inner is None or inner.repeated or not inner.slot_characters() or inner.slot_characters() < block.slot_characters():
             return path
         path, block = (*path, inner.key), inner
 
 
+def _has_headline(wrapper: Wrapper) -> bool:
+    """Whether a block holds a main headline that differs between pages."""
+    return any(own.key.split(".")[0] == "h1" and own.slot_characters() for _, own in _blocks(wrapper, ()))
+
+
 def _blocks(wrapper: Wrapper, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], Wrapper]]:
     for part in wrapper.parts:
         if part.key != _TEXT and not part.is_boilerplate:
@@ -168,12 +177,12 @@ def read_along(page: Element, wrapper: Wrapper, path: tuple[str, ...]) -> list[s
     """The text blocks of a page that lie in the wrapper's article.
 
     Text that all pages of the site share is left out unless it stands inside
-    an article or main element, as are headers outside of one.
+    an article or main element, as are headers outside of one that hold no
+    headline of the page.
     """
-    named = bool(path) and path[-1].split(".")[0] in _ARTICLES
     result: list[str] = []
 
-    def visit(element: Element, own: Wrapper, left: tuple[str, ...]) -> None:
+    def visit(element: Element, own: Wrapper, left: tuple[str, ...], named: bool) -> None:
         kinds = {part.key: part for part in own.parts}
         for part in element.parts:
             if isinstance(part, str):
@@ -182,11 +191,13 @@ def read_along(page: Element, wrapper: Wrapper, path: tuple[str, ...]) -> list[s
                     result.append(part)
                 continue
             kind = kinds.get(part.key)
-            if kind is None or kind.is_boilerplate or (left and left[0] != part.key) or (part.tag == "header" and not named):
+            if kind is None or kind.is_boilerplate or (left and left[0] != part.key):
+                continue
+            if part.tag == "header" and not named and not _has_headline(kind):
                 continue
-            visit(part, kind, left[1:])
+            visit(part, kind, left[1:], named or part.tag in _ARTICLES)
 
-    visit(page, wrapper, path)
+    visit(page, wrapper, path, False)
     return result
 
 

@@ -43,6 +43,18 @@ def test_site_without_an_article_element(spark):
     assert found == {k: f"Head {k}\n{prose(k, 80)}\n{prose(k + 20, 60)}" for k in range(5)}
 
 
+def test_headline_and_lead_beside_the_body_stay(spark):
+    layouts = {
+        "main": "<main><h1>{0}</h1><article><p>{1}</article></main>",
+        "post": "<div class=post><h1>{0}</h1><p>Lead {0}</p><div class=text><p>{1}</div></div>",
+        "beside": "<div class=page><header><h1>{0}</h1></header><article><p>{1}</article></div>",
+    }
+    rows = [(10 * at + k, f"http://{site}.example/", f"<header>Site</header><nav>go</nav>{page.format(f'Title {k}', prose(k, 90))}<footer>end</footer>")
+            for at, (site, page) in enumerate(layouts.items()) for k in range(4)]
+    leads = ["", "Lead Title {}\n", ""]
+    assert articles(spark, rows) == {10 * at + k: f"Title {k}\n{lead.format(k)}{prose(k, 90)}" for at, lead in enumerate(leads) for k in range(4)}
+
+
 def test_odd_pages(spark):
     rows = [
         (1, None, None),
