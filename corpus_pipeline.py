@@ -26,9 +26,9 @@ NEAR_COPY_PERCENT = 80
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that pass the base rules and read like one of the supported languages."""
+    """Keep documents that pass the base rules and read like prose, if their language is a supported one."""
     references = quality_divergence.language_references(docs)
-    return docs.where(quality_divergence.quality(F.col("text"), references)["kept"])
+    return docs.where(quality_divergence.quality(F.col("text"), references, language=F.col("lang"))["kept"])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

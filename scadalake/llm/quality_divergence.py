@@ -185,25 +185,31 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
     return References(tuple(languages), result[:, : len(CHARACTER_CLASSES)], result[:, len(CHARACTER_CLASSES) :])
 
 
-def quality(text: Column, references: References, rules: QualityRules = QualityRules()) -> Column:
+def quality(text: Column, references: References, rules: QualityRules = QualityRules(), language: Column | None = None) -> Column:
     """The counts, distances and verdict of a text, as a struct.
 
     The distances are those to the language whose words are nearest. With no
-    reference at all, both are 1 and only the base rules count. A null text
-    is judged as an empty one, which has too few words.
+    reference at all, both are 1 and only the base rules count. So they do for
+    texts whose stated ``language`` has no reference. A null text is judged as
+    an empty one, which has too few words.
     """
 
     @F.arrow_udf(
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,"
         " language string, class_distance double, word_distance double, kept boolean"
     )
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_verdicts(_profile(slab, rules), references, rules) for slab in slabs(texts)])
+    def judge(texts: pa.Array, comparable: pa.Array) -> pa.Array:
+        comparable = comparable.to_numpy(zero_copy_only=False)
+        return pa.concat_arrays(
+            [_verdicts(_profile(slab, rules), comparable[slab.first : slab.first + slab.count], references, rules) for slab in slabs(texts)]
+        )
 
-    return judge.asNondeterministic()(text.cast("string"))
+    known = [name for name, own in zip(references.languages, references.common) if own.sum() > 0]
+    comparable = F.lit(True) if language is None else language.isNull() | language.isin(known)
+    return judge.asNondeterministic()(text.cast("string"), comparable)
 
 
-def _verdicts(profile: dict[str, np.ndarray], references: References, rules: QualityRules) -> pa.StructArray:
+def _verdicts(profile: dict[str, np.ndarray], comparable: np.ndarray, references: References, rules: QualityRules) -> pa.StructArray:
     words = np.stack([jensen_shannon(profile["common"], own) for own in references.common])
     classes = np.stack([jensen_shannon(profile["classes"], own) for own in references.classes])
     nearest = words.argmin(axis=0)
@@ -211,7 +217,7 @@ def _verdicts(profile: dict[str, np.ndarray], references: References, rules: Qua
     words, classes = words[nearest, every], classes[nearest, every]
     root = np.sqrt(np.maximum(profile["n_words"], 1))
     strays = (classes > rules.class_limit + rules.class_slack / root) & (words > rules.word_limit + rules.word_slack / root)
-    strays &= (profile["n_words"] >= rules.guard_words) & (references.common.sum() > 0)
+    strays &= comparable & (profile["n_words"] >= rules.guard_words) & (references.common.sum() > 0)
     failed = _base_failed(profile, rules)
     columns = {name: profile[name] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
     columns |= {

@@ -41,7 +41,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, language distances and quality verdict of every document."""
     docs = _read(spark, data_dir, "documents")
     references = quality_divergence.language_references(docs)
-    return docs.select("doc_id", quality_divergence.quality(F.col("text"), references).alias("quality")).select("doc_id", "quality.*")
+    return docs.select("doc_id", quality_divergence.quality(F.col("text"), references, language=F.col("lang")).alias("quality")).select("doc_id", "quality.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,3 +48,14 @@ def test_empty_table_and_distance(spark):
     assert q.jensen_shannon(a, b)[0] == 1
     assert q.jensen_shannon(a, 7 * a)[0] == 0
     assert q.jensen_shannon(0 * a, a)[0] == 1
+
+
+def test_a_language_without_reference_is_judged_by_the_base_rules(spark):
+    # Made-up words in Cyrillic letters.
+    letters = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувщхыз")
+    rows = [(k, prose(k, 200), "en", "x", 1) for k in range(20)]
+    rows += [(30, prose(30, 200).translate(letters), "ru", "x", 1), (31, "да " * 200, "ru", "x", 1), (32, prose(32, 200).translate(letters), "en", "x", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    references = q.language_references(docs.where("doc_id < 30"))
+    judged = docs.select("doc_id", q.quality(docs.text, references, language=docs.lang)["kept"].alias("kept")).where("doc_id >= 30")
+    assert {row.doc_id: row.kept for row in judged.collect()} == {30: True, 31: False, 32: False}
