@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scadalake import storage
-from scadalake.llm import chunk_dedup, html_wrappers, jaccard_groups, phrase_index, quality_divergence, sentencepiece_codec, token_counts, warc
+from scadalake.llm import (
+    chunk_dedup,
+    html_wrappers,
+    jaccard_groups,
+    mixing,
+    phrase_index,
+    prefix_trie,
+    quality_divergence,
+    sentencepiece_codec,
+    token_counts,
+    warc,
+)
 from scadalake.llm.pieces import Pieces
 
 # The vocabulary file of the token queries, in the folder that TOKENIZER_DIR names.
@@ -98,3 +109,29 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         index = scratch.table(warc.normalise(streams, scratch.location("warc")), "warc-index")
         records = storage.materialize(warc.read_records(index), "warc-records")
     return records.withColumnRenamed("key", "page_id")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, which weigh 1, 2, 3, 1, ... by name."""
+    with storage.scratch(spark) as scratch:
+        mixed = storage.materialize(mixing.mix(_read(spark, data_dir, "documents"), scratch), "mix")
+    return mixed.select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def prefix_tree(paths: DataFrame, scratch: storage.Scratch) -> DataFrame:
+    """Every node of the prefix tree of stored conversation paths, named after its smallest conversation.
+
+    ``ends_sha256`` is the SHA-256 of the comma-joined ids, in ascending order, of
+    the conversations that end at the node.
+    """
+    nodes = prefix_trie.prefix_nodes(paths, scratch).join(prefix_trie.key_list_digests(paths), "node", "left")
+    return nodes.select(
+        F.col("first_key").alias("conv_id"),
+        "depth",
+        F.col("parent_first_key").alias("parent_conv_id"),
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
