@@ -11,6 +11,18 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " head header hgroup hr html legend li main menu nav ol optgroup option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+ARTICLES = ("article", "main")
+# Words in the class or role of an element that doesn't belong to an article.
+BOILERPLATE_NAMES = frozenset(
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
+    " cookie cookies disclaimer disqus footer form login masthead menu modal nav navbar navigation newsletter notice popup promo"
+    " related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+)
+# Ids are often made from headings, so they only count on plain containers, and only if they consist of such words
+# and of words for places. Within an article, they can only mark reader comments.
+_CONTAINERS = ("div", "ul", "ol", "dl", "table")
+_PLACES = frozenset("area bar block bottom box container global left list main page primary right secondary section site top wrapper".split())
+_COMMENTS = frozenset("comment comments disqus replies reply".split())
 # What an opening tag ends if it is still open.
 _ENDS = {
     "li": {"li"},
@@ -33,12 +45,14 @@ _TOKEN = re.compile(
     |(?P<text>[^<]+|<)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_VALUE = r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+_NAMES = re.compile(rf"\b(?:class|role){_VALUE}", re.IGNORECASE)
+_ID = re.compile(rf"(?<![^\s\"'/])id{_VALUE}", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Element:
-    """A block element: its tag, the words of its class, id and role, and what it holds in order."""
+    """A block element: its tag, the words that name its kind, and what it holds in order."""
 
     tag: str
     names: tuple[str, ...] = ()
@@ -50,6 +64,23 @@ class Element:
         return ".".join((self.tag, *self.names))
 
 
+def _words(pattern: re.Pattern, attributes: str) -> list[str]:
+    """The lower-case words in the values of an element's attributes."""
+    values = " ".join("".join(found) for found in pattern.findall(attributes))
+    return [word for word in re.split(r"[^a-z]+", values.lower()) if word]
+
+
+def _names(tag: str, attributes: str, in_article: bool) -> tuple[str, ...]:
+    """The words that name the kind of an element: its class and role, and its id if that marks boilerplate."""
+    names = _words(_NAMES, attributes)
+    if tag in _CONTAINERS:
+        own = set(_words(_ID, attributes))
+        marks = _COMMENTS if in_article else BOILERPLATE_NAMES
+        if own & marks and own <= marks | _PLACES:
+            names += sorted(own)
+    return tuple(dict.fromkeys(names))
+
+
 def parse(page: str) -> Element:
     """The block tree of a page.
 
@@ -86,8 +117,10 @@ def parse(page: str) -> Element:
             open_elements.pop()
         if len(open_elements) > _DEEPEST:
             continue
-        values = " ".join("".join(found) for found in _NAMES.findall(token["attributes"])) if token["attributes"] else ""
-        element = Element(tag, tuple(dict.fromkeys(word for word in re.split(r"[^a-z]+", values.lower()) if word)))
+        names = ()
+        if token["attributes"]:
+            names = _names(tag, token["attributes"], any(element.tag in ARTICLES for element in open_elements))
+        element = Element(tag, names)
         open_elements[-1].parts.append(element)
         if tag not in _VOID:
             open_elements.append(element)

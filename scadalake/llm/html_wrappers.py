@@ -22,16 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from scadalake.llm.html_tree import Element, parse
+from scadalake.llm.html_tree import ARTICLES, BOILERPLATE_NAMES, Element, parse
 
-# Elements that never belong to an article, and words that mark such elements in class, id or role.
+# Elements that never belong to an article.
 BOILERPLATE_TAGS = frozenset("aside dialog fieldset footer form head menu nav".split())
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
-    " cookie cookies disclaimer disqus footer form login masthead menu modal nav navbar navigation newsletter notice popup promo"
-    " related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLES = ("article", "main")
 _TEXT = "#text"
 _VARIES = 0
 _SALTS = 32
@@ -146,7 +140,7 @@ def article_path(wrapper: Wrapper) -> tuple[str, ...]:
     such elements, or the block around it that also holds the headline. Without
     one, it is the innermost block that leaves out no text but boilerplate.
     """
-    found = [(path, own) for path, own in _blocks(wrapper, ()) if own.key.split(".")[0] in _ARTICLES]
+    found = [(path, own) for path, own in _blocks(wrapper, ()) if own.key.split(".")[0] in ARTICLES]
     if found:
         most = max(own.slot_characters() for _, own in found)
         path, block = min(((path, own) for path, own in found if own.slot_characters() >= _MAIN_SHARE * most), key=lambda place: len(place[0]))
@@ -195,7 +189,7 @@ def read_along(page: Element, wrapper: Wrapper, path: tuple[str, ...]) -> list[s
                 continue
             if part.tag == "header" and not named and not _has_headline(kind):
                 continue
-            visit(part, kind, left[1:], named or part.tag in _ARTICLES)
+            visit(part, kind, left[1:], named or part.tag in ARTICLES)
 
     visit(page, wrapper, path, False)
     return result

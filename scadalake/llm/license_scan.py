@@ -3,8 +3,10 @@
 An SPDX tag names the licence. Otherwise the parts of a file that speak of
 licensing are compared with the full licence texts and the usual notices, by
 the cosine of their TF-IDF vectors: its lines, its paragraphs, its comment
-header as one piece, and licence files as a whole. Files without a notice
-inherit the licence of the nearest folder above them that has a licence file.
+header as one piece, and licence files as a whole. A version number that a notice
+states goes before that of the text it resembles. Files without a notice inherit
+the licence of the nearest folder above them that has a licence file. If none of
+that folder's licence files is recognised, its licence is unknown.
 """
 
 from __future__ import annotations
@@ -70,11 +72,16 @@ NOTICES = {
 }
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.\-][^/]*)?$"
 MIN_COSINE = 0.7
+UNKNOWN = "unknown"
 
 _SPEAKS_OF_LICENSING = r"(?i)licen[cs]|permission|permitted|redistribut"
 _SPEAKS = re.compile(_SPEAKS_OF_LICENSING)
 _NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.\-]*[A-Za-z0-9])?\+?\)*"
 _TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)")
+# The version that a notice states for its licence, and those in the names of licences.
+_STATED = re.compile(r"(?i)licen[cs]e(?:\W+as published by the free software foundation)?[^0-9]{0,25}?([0-9]+(?:\.[0-9]+)?)")
+_VERSIONED = re.compile(r"(.*)-([0-9.]+)$")
+_LONGEST_NOTICE = 1_500
 _VERSION_RANGE = re.compile(r"(?<=[0-9])(?:-only|-or-later|\+)")
 # The lower-case words of a text; version numbers stay whole.
 _TERM = re.compile(r"[a-z0-9]+(?:(?<=[0-9])\.(?=[0-9])[a-z0-9]+)*")
@@ -113,6 +120,15 @@ class _Notices:
         return min(zip((-cosine).tolist(), self.names))
 
 
+def _as_stated(name: str, notice: str) -> str:
+    """A licence's name with the version that a short notice states, if it states another one."""
+    versioned = _VERSIONED.match(name)
+    if not versioned or len(notice) > _LONGEST_NOTICE:
+        return name
+    stated = {float(version) for version in _STATED.findall(" ".join(re.sub(r"[#*/;%]", " ", notice).split()))}
+    return name if not stated or float(versioned[2]) in stated else f"{versioned[1]}-{min(stated)}"
+
+
 def _parts(text: str, whole: bool) -> set[str]:
     """The parts of a text to compare: lines, paragraphs, the comment header, and all of it for licence files."""
     parts, header, paragraph = {text} if whole else set(), [], []
@@ -154,7 +170,10 @@ def notices_found(files: DataFrame, path: str = "path", text: str = "text", min_
                     continue
                 best = (0.0, "")
                 for part in _parts(own, bool(licence_file.search(own_path))):
-                    found = known.get(part) or notices.nearest(part)
+                    found = known.get(part)
+                    if not found:
+                        cosine, name = notices.nearest(part)
+                        found = cosine, _as_stated(name, part) if -cosine >= min_cosine else name
                     if len(part) < 200 and len(known) < 10_000:
                         known[part] = found
                     best = min(best, found)
@@ -173,15 +192,20 @@ def notices_found(files: DataFrame, path: str = "path", text: str = "text", min_
 def file_licences(files: DataFrame, path: str = "path", text: str = "text", min_cosine: float = MIN_COSINE) -> DataFrame:
     """Per path: its licence, the cosine of its own notice, and the folder it inherits from, if any.
 
-    Paths are separated by ``/``. Files without a notice in any folder above
-    have a null licence. Rows that share a path get the same result, once;
+    Paths are separated by ``/``. Several licences in one folder are joined by
+    OR; a GPL text next to an LGPL one belongs to the latter. Files without a
+    licence file in any folder above have a null licence. Rows that share a path get the same result, once;
     rows without a path are left out.
     """
     own = storage.materialize(notices_found(files, path, text, min_cosine), "licence-notices")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    licensed = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(F.min("license").alias("inherited"))
+    paths = files.where(F.col(path).isNotNull()).select(F.col(path).cast("string").alias("path")).distinct().withColumn("folder", folder)
+    licence_files = paths.where(F.col("path").rlike(LICENCE_FILE)).join(own, "path", "left")
+    licensed = licence_files.groupBy(F.col("folder").alias("above")).agg(F.array_sort(F.collect_set("license")).alias("names"))
+    lesser = F.exists("names", lambda name: name.startswith("LGPL-"))
+    names = F.filter("names", lambda name: ~(lesser & name.startswith("GPL-")))
+    licensed = licensed.select("above", F.coalesce(F.nullif(F.array_join(names, " OR "), F.lit("")), F.lit(UNKNOWN)).alias("inherited"))
 
-    paths = files.where(F.col(path).isNotNull()).select(F.col(path).alias("path")).distinct().withColumn("folder", folder)
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda depth: F.array_join(F.slice(steps, 1, depth), "/"))
     folders = paths.select("folder").distinct().select("folder", F.posexplode(above).alias("depth", "above"))

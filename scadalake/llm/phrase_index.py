@@ -1,6 +1,6 @@
 """Finds benchmark passages in training texts with a positional inverted index.
 
-``build_index`` cuts the texts into shards of a few megabytes and stores each
+``build_index`` cuts the texts into shards of about a megabyte and stores each
 shard's postings: for every term the ascending places where it occurs. A term
 is the 64-bit hash of a word; words are runs of letters a to z, digits and
 characters beyond ASCII, with A to Z in lower case.
@@ -28,6 +28,7 @@ from scadalake.llm.text import LETTER_OR_DIGIT, Slab, counts, slabs
 
 WINDOW_WORDS = 13
 BLOCK_WINDOWS = 100_000
+SHARD_BYTES = 1_000_000
 
 
 def _terms(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +51,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for slab in slabs(batch.column(1)):
+            for slab in slabs(batch.column(1), SHARD_BYTES):
                 terms, owner = _terms(slab)
                 order = np.argsort(terms, kind="stable")
                 distinct, first = np.unique(terms[order], return_index=True)

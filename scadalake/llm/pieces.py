@@ -69,6 +69,8 @@ class Pieces:
 
         Supported are models with byte fallback that leave the text as it is
         but for a leading space, and whose pieces have spaces only in front.
+        Models with user-defined pieces are refused, since those cut a text
+        before any other piece is looked for.
         """
         files, path = pyarrow.fs.FileSystem.from_uri(location) if "://" in location else (pyarrow.fs.LocalFileSystem(), location)
         with files.open_input_stream(path) as stream:
@@ -85,6 +87,8 @@ class Pieces:
         if not plain or not proto.trainer_spec.byte_fallback or any(SPACE in text.lstrip(SPACE) for text in texts):
             raise ValueError("only models with byte fallback, plain normalisation and leading spaces are supported")
         of_kind = np.array([piece.type for piece in proto.pieces])
+        if (of_kind == kinds.USER_DEFINED).any():
+            raise ValueError("models with user-defined pieces are not supported")
         return cls(
             model=model,
             merges=proto.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE,

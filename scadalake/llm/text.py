@@ -1,7 +1,7 @@
 """Words, lines and windows of many texts at once, as NumPy arrays.
 
-Texts arrive in Arrow batches. ``slabs`` cuts a batch into pieces of a few
-megabytes, so that memory follows the longest text, not the batch. Within a
+Texts arrive in Arrow batches. ``slabs`` cuts a batch into pieces of limited
+size, so that memory follows the longest text, not the batch. Within a
 slab all texts lie in one byte array; a span is a pair of byte positions, and
 spans of equal bytes get equal 64-bit hashes.
 """
@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLAB_BYTES = 2_000_000
+SLAB_BYTES = 500_000
 
 # Byte classes. Every byte of a character beyond ASCII belongs to a word.
 _BYTES = np.arange(256)
@@ -147,6 +147,7 @@ def slabs(texts: pa.Array, limit: int = SLAB_BYTES) -> Iterator[Slab]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
         yield Slab(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def windows(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

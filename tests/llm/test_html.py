@@ -55,6 +55,25 @@ def test_headline_and_lead_beside_the_body_stay(spark):
     assert articles(spark, rows) == {10 * at + k: f"Title {k}\n{lead.format(k)}{prose(k, 90)}" for at, lead in enumerate(leads) for k in range(4)}
 
 
+def test_sections_with_ids_stay_and_wrappers_keep_their_size(spark):
+    def page(k):
+        return (
+            f"<body><div id=site-nav>Menu {k}</div><article><h1 id='title-{k}'>Title {k}</h1><h2 id='related-work'>Related work</h2>"
+            f"<section id='search-algorithms'><p>{prose(k, 40)}</section><h2 id='social-impact-{prose(k, 2)}'>Impact</h2><div id=search class=section>{prose(k + 50, 30)}</div>"
+            f"<div id='comments'>me too {k}</div></article><div id='footer'>end {k}</div>"
+        )
+
+    pages = [page(k) for k in range(40)]
+    found = articles(spark, [(k, "https://e.example/", page) for k, page in enumerate(pages)])
+    assert found == {k: f"Title {k}\nRelated work\n{prose(k, 40)}\nImpact\n{prose(k + 50, 30)}" for k in range(40)}
+    few, many = Wrapper.of(parse(pages[0])), Wrapper.of(parse(pages[0]))
+    for at, own in enumerate(pages[1:]):
+        many.align(Wrapper.of(parse(own)))
+        if at < 3:
+            few.align(Wrapper.of(parse(own)))
+    assert few.expression() == many.expression()
+
+
 def test_odd_pages(spark):
     rows = [
         (1, None, None),

@@ -52,3 +52,26 @@ def test_tags_wrapped_headers_and_full_texts(spark):
     ]
     found = {row.path: row.license for row in file_licences(spark.createDataFrame(files, SCHEMA)).collect()}
     assert found == {path: name for path, _, name in files}
+
+
+def test_unknown_several_and_older_licences(spark):
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    gnu = "This work is licensed under the GNU {0}General Public License, version 3."
+    eclipse = "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"
+    files = [
+        ("LICENSE", mit, "MIT"),
+        # Made up: terms that are no public licence.
+        ("vendor/acme/LICENSE", "This licence allows use by paying customers of Acme only.", "unknown"),
+        ("vendor/acme/src/a.c", "int a;", "unknown"),
+        ("vendor/b.c", "int b;", "MIT"),
+        ("two/LICENSE-MIT", mit, "MIT"),
+        ("two/LICENSE-APACHE", apache, "Apache-2.0"),
+        ("two/src/lib.rs", "fn main() {}", "Apache-2.0 OR MIT"),
+        ("lesser/COPYING", gnu.format(""), "GPL-3.0"),
+        ("lesser/COPYING.LESSER", gnu.format("Lesser "), "LGPL-3.0"),
+        ("lesser/x.c", "int x;", "LGPL-3.0"),
+        ("old.java", f"/* {eclipse} */", "EPL-1.0"),
+        ("new.java", f"/* {eclipse.replace('v1.0', '2.0')} */", "EPL-2.0"),
+    ]
+    found = {row.path: row.license for row in file_licences(spark.createDataFrame(files, SCHEMA)).collect()}
+    assert found == {path: name for path, _, name in files}
