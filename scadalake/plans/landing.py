@@ -22,7 +22,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scadalake import storage
@@ -95,6 +95,14 @@ def _landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
     return listing.select(relative_file_name(F.col("file_uri"), landing_root).alias("file_name"), "path", "file_uri")
 
 
+def new_files(spark: SparkSession, landing_root: str, store: TableStore) -> DataFrame:
+    """The landing files that no run has seen: file_name, path and file_uri."""
+    files = _landing_files(spark, landing_root)
+    if store.exists(MANIFEST_TABLE):
+        files = files.join(store.read(MANIFEST_TABLE).select("file_name"), "file_name", "left_anti")
+    return files
+
+
 def _literal_path(path: str) -> str:
     """The path with characters escaped that file patterns would interpret."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -106,19 +114,20 @@ def ingest_landing_files(
     store: TableStore,
     config: WarehouseConfig = DEFAULT,
     run_id: str | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Ingest the landing files not seen before; returns this run's manifest rows.
 
+    ``wanted`` is a condition on ``file_name`` that limits the run to some files.
+
     Columns: file_name, data_rows, critical_null_rows, status ('loaded' or
     'quarantined'), ingest_batch, ingested_at. Only new files are read; as
     when Spark lists a folder, their names pass through the driver.
     """
     run_id = run_id or uuid.uuid4().hex
     with storage.scratch(spark) as scratch:
-        files = _landing_files(spark, landing_root)
-        if store.exists(MANIFEST_TABLE):
-            files = files.join(store.read(MANIFEST_TABLE).select("file_name"), "file_name", "left_anti")
-        files = scratch.table(files, "landing-files")
+        files = new_files(spark, landing_root, store)
+        files = scratch.table(files if wanted is None else files.where(wanted), "landing-files")
         paths = [_literal_path(row.path) for row in files.select("path").toLocalIterator()]
         # With nothing new there is no path to read; the join leaves no row of the root.
         rows = read_readings_csv(spark, paths or landing_root, with_file_path=True).withColumnRenamed("file_path", "file_uri")

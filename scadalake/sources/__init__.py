@@ -7,11 +7,13 @@ from scadalake.sources.readings import (
     reading_columns,
     typed_readings,
 )
+from scadalake.sources.snapshots import SnapshotStore
 from scadalake.sources.tables import CatalogTableStore, TableStore
 
 __all__ = [
     "READING_SCHEMA",
     "CatalogTableStore",
+    "SnapshotStore",
     "TableStore",
     "audit_landing_lines",
     "field_count",

@@ -15,6 +15,10 @@ parsing:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +81,28 @@ def typed_readings(text_df: DataFrame) -> DataFrame:
     )
 
 
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Text lines (path, start, line) without the first line of each file.
+
+    ``start`` is where the part of the file that a row comes from begins. A task
+    reads the lines of a part in order, one part after the other, so no rows
+    need to be sorted or counted.
+    """
+
+    def skip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            path, start = batch.column(0), batch.column(1)
+            before = pa.concat_arrays([pa.array([last], path.type), path.slice(0, len(path) - 1)])
+            header = pc.and_(pc.equal(start, 0), pc.fill_null(pc.not_equal(path, before), True))
+            last = path[-1].as_py()
+            yield batch.filter(pc.invert(header))
+
+    return lines.mapInArrow(skip, lines.schema)
+
+
 def read_readings_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -85,22 +111,20 @@ def read_readings_csv(
 ) -> DataFrame:
     """Scan CSV readings at ``path`` (a file, folder or glob).
 
-    With ``recursive`` every ``*.csv`` below a folder is read and folder names
-    are not taken as partition columns. With ``with_file_path`` a
+    Every line but the first of a file is a row, also a blank one, whose fields
+    are all NULL. With ``recursive`` every ``*.csv`` below a folder is read and
+    folder names are not taken as partition columns. With ``with_file_path`` a
     ``file_path`` column names each row's file.
     """
-    reader = (
-        spark.read.schema(_TEXT_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("mode", "PERMISSIVE")
-    )
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-    raw = reader.csv(path)
-    if with_file_path:
-        raw = raw.withColumn("file_path", F.col("_metadata.file_path"))
-    return typed_readings(raw)
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line")
+    )
+    fields = F.from_csv("line", _TEXT_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " "), {"mode": "PERMISSIVE"})
+    raw = _without_headers(lines).select(fields.alias("fields"), "file_path")
+    return typed_readings(raw.select("fields.*", *(["file_path"] if with_file_path else [])))
 
 
 def reading_columns(df: DataFrame) -> DataFrame:

@@ -125,6 +125,36 @@ def finished_job(spark: SparkSession) -> Iterator[None]:
             _jobs.pop()
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in a folder; none if there is no such folder."""
+    path, files = _hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    path, files = _hadoop_path(spark, location)
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; it must not exist yet."""
+    path, files = _hadoop_path(spark, location)
+    draft, _ = _hadoop_path(spark, f"{location}.{uuid.uuid4().hex}")
+    stream = files.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if files.exists(path) or not files.rename(draft, path):
+        files.delete(draft, False)
+        raise FileExistsError(location)
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     """A location as a Hadoop path, with the file system it lies in."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scadalake.plans import landing
+from scadalake.sources.readings import read_readings_csv
 from scadalake.sources.tables import CatalogTableStore, TableStore
 
 HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output\n"
@@ -81,3 +82,30 @@ def test_a_stopped_run_leaves_no_doubled_file(spark, tmp_path, monkeypatch):
     landing.ingest_landing_files(spark, str(root), store)
     assert landing.committed_bronze(store).count() == 2
     assert landing.quarantined_files(store).count() == 1
+
+
+def test_blank_lines_are_rows_and_line_one_is_the_header(spark, tmp_path):
+    """Line 1 is skipped whatever it says; every other line is a row."""
+    (tmp_path / "a.csv").write_text("\n1 March,7,5.5,180,1000\n\n   \nb,8\n\n")
+    (tmp_path / "b.csv").write_text('timestamp,turbine_id\n"2024-03-01, noon",9,1,2,3,4\n')
+    (tmp_path / "c.csv").write_text("")
+    (tmp_path / "d.csv").write_text("only a header")
+    rows = sorted(map(tuple, read_readings_csv(spark, str(tmp_path)).collect()), key=str)
+    nothing = (None,) * 4
+    expected = [("1 March", 7, 5.5, 180.0, 1000.0), (None, *nothing), ("   ", *nothing), ("b", 8, None, None, None), (None, *nothing), ("2024-03-01, noon", 9, 1.0, 2.0, 3.0)]
+    assert rows == sorted(expected, key=str)
+
+
+def test_long_files_lose_one_header_however_they_are_split(spark, tmp_path):
+    lines = [f"t,{k},1,2,3" for k in range(20_000)]
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("\n".join(["t,-1,1,2,3", *lines]) + "\n")
+    size = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(size)
+    spark.conf.set(size, 30_000)
+    try:
+        readings = read_readings_csv(spark, str(tmp_path))
+        assert readings.rdd.getNumPartitions() > 4
+        assert readings.agg(F.count("*"), F.min("turbine_id"), F.sum("turbine_id")).first() == (40_000, 0, 2 * sum(range(20_000)))
+    finally:
+        spark.conf.set(size, previous)
