@@ -32,7 +32,7 @@ from scadalake.llm.text import NOT_WHITE_SPACE, Slab, counts, gather, mix, slabs
 from scadalake.storage import Scratch
 
 # No more shingles than this can each make up 1 / MOST_FREQUENT of all occurrences.
-MOST_FREQUENT = 500_000
+MOST_FREQUENT = 4_000_000
 _PARTS = 256
 _PAIRS_AT_ONCE = 500
 
