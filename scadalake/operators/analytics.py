@@ -295,3 +295,52 @@ def power_curve_residuals(
         F.avg(residual).alias("mean_residual"),
         F.stddev_samp(residual).alias("stddev_residual"),
     )
+
+
+def degradation_onset(
+    residuals: DataFrame, min_days: int = 7, least_deviation: float = 0.001, limit: float = 4.0, value: str = "mean_residual"
+) -> DataFrame:
+    """Per turbine, the day on which its output most clearly fell below its own power curve.
+
+    ``residuals`` has one row per turbine-day (``power_curve_residuals``). Each
+    split of a turbine's days into an earlier and a later part of at least
+    ``min_days`` is weighed by the drop of the mean between them, relative to
+    what chance allows for parts of their sizes; the clearest one counts, the
+    earliest if several are equal. ``score`` is that drop in standard deviations
+    of the days around their part's mean, and ``degraded`` tells whether it
+    exceeds ``limit``. Turbines with fewer days, or without any deviation, are
+    left out. Only daily values are sorted, never readings.
+    """
+    by_day = Window.partitionBy(TURBINE_ID).orderBy("date_key")
+    so_far, every = by_day.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy(TURBINE_ID)
+    v = F.col(value)
+    days = residuals.select(
+        TURBINE_ID,
+        F.count("*").over(so_far).alias("n1"),
+        F.sum(v).over(so_far).alias("sum1"),
+        F.lead("date_key").over(by_day).alias("onset"),
+        F.count("*").over(every).alias("days"),
+        F.sum(v).over(every).alias("sum"),
+        F.sum(v * v).over(every).alias("squares"),
+    )
+    n2 = F.col("days") - F.col("n1")
+    parts = days.where((F.col("n1") >= min_days) & (n2 >= min_days)).select(
+        "*", n2.alias("n2"), (F.col("sum1") / F.col("n1")).alias("m1"), ((F.col("sum") - F.col("sum1")) / n2).alias("m2")
+    )
+    drop = (F.col("m1") - F.col("m2")) * F.sqrt(F.col("n1") * F.col("n2") / F.col("days"))
+    best = parts.withColumn("drop", drop).groupBy(TURBINE_ID).agg(F.max_by(F.struct(*parts.columns, "drop"), F.struct("drop", -F.col("n1"))).alias("b")).select("b.*")
+    around = F.col("squares") - F.col("n1") * F.col("m1") * F.col("m1") - F.col("n2") * F.col("m2") * F.col("m2")
+    deviation = F.sqrt(F.greatest(around, F.lit(0.0)) / (F.col("days") - 2))
+    return (
+        best.withColumn("deviation", deviation)
+        .where(F.col("deviation") >= least_deviation)
+        .select(
+            TURBINE_ID,
+            "days",
+            F.to_date("onset", "yyyyMMdd").alias("onset"),
+            F.col("m1").alias("mean_before"),
+            F.col("m2").alias("mean_after"),
+            (F.col("drop") / F.col("deviation")).alias("score"),
+            (F.col("drop") / F.col("deviation") > limit).alias("degraded"),
+        )
+    )

@@ -24,7 +24,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scadalake import storage
@@ -35,9 +36,11 @@ from scadalake.config import (
     DIM_TIME_TABLE,
     DIM_TURBINE_TABLE,
     FACT_TABLE,
+    FEATURES,
     LINEAR_MODEL,
     LOGISTIC_MODEL,
     MEASURES,
+    POWER_OUTPUT,
     QUALITY_TABLE,
     SILVER_TABLE,
     SPLIT_SEED,
@@ -180,3 +183,44 @@ def train_models(store: TableStore, model_root: str, config: WarehouseConfig = D
         ("logistic", *ml.coefficients(logistic), train_rows),
     ]
     return store.spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
+
+
+def score_readings(readings: DataFrame, model_root: str) -> DataFrame:
+    """The five columns of all readings with what the saved models expect of them.
+
+    ``expected_power``, ``low_output_probability`` and ``low_output`` (1 if that
+    probability is above one half) are NULL if speed or direction isn't a finite
+    number.
+    """
+    usable = [(F.abs(F.col(c)) < float("inf")) & ~F.isnan(c) for c in FEATURES]
+
+    def score(model) -> Column:
+        *slopes, intercept = ml.coefficients(model)
+        return F.when(usable[0] & usable[1], sum((F.lit(slope) * F.col(c) for slope, c in zip(slopes, FEATURES)), F.lit(intercept)))
+
+    odds = score(ml.load_logistic(f"{model_root}/{LOGISTIC_MODEL}"))
+    return reading_columns(readings).select(
+        "*",
+        score(ml.load_linear(f"{model_root}/{LINEAR_MODEL}")).alias("expected_power"),
+        (1 / (1 + F.exp(-odds))).alias("low_output_probability"),
+        F.when(odds.isNotNull(), (odds > 0).cast("int")).alias("low_output"),
+    )
+
+
+def build_power_fenced_warehouse(readings: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT) -> WarehouseResult:
+    """All layers and the daily statistics, with outliers judged by power alone.
+
+    The dimensions list all dates and turbines seen before outliers were removed,
+    so some may have no facts. Speeds and directions can be missing or out of range.
+    """
+    with storage.finished_job(store.spark):
+        distinct, report, result = gate(readings, config)
+        _write_bronze(readings, report, store, config)
+        filled = storage.materialize(cleaning.impute_group_mean(distinct, config.entity, config.measures), "filled")
+        silver, fences = cleaning.drop_outliers(filled, (POWER_OUTPUT,), config.iqr_multiplier)
+        store.write(silver, SILVER_TABLE, partition_by=config.partition_by)
+        fact, time, turbines = warehouse.star(store.read(SILVER_TABLE, READING_SCHEMA), dimension_source=filled)
+        for table, name in ((fact, FACT_TABLE), (time, DIM_TIME_TABLE), (turbines, DIM_TURBINE_TABLE)):
+            store.write(table, name)
+        compute_statistics(store, config)
+        return WarehouseResult(result, report, fences, read_fact(store))

@@ -177,3 +177,29 @@ SELECT f.turbine_id, f.date_key, CAST(count(*) AS BIGINT) AS rows, avg(f.power_o
 FROM fact f JOIN curve c ON f.turbine_id = c.turbine_id AND CAST(floor(f.wind_speed) AS INTEGER) = c.speed_bin
 WHERE f.date_key IS NOT NULL GROUP BY 1, 2"""
 )
+
+
+def degradation_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per turbine, since when it produces less than its own power curve promises."""
+    return analytics.degradation_onset(power_curve_residuals(spark, data_dir))
+
+
+DEGRADATION_ONSET_SQL = (
+    POWER_CURVE_RESIDUALS_SQL.replace("SELECT f.turbine_id, f.date_key", ", daily AS (SELECT f.turbine_id, f.date_key")
+    + """),
+days AS (
+  SELECT turbine_id, mean_residual AS v, count(*) OVER part AS n1, sum(mean_residual) OVER part AS sum1,
+         lead(date_key) OVER (PARTITION BY turbine_id ORDER BY date_key) AS onset,
+         count(*) OVER (PARTITION BY turbine_id) AS n, sum(mean_residual) OVER (PARTITION BY turbine_id) AS total
+  FROM daily WINDOW part AS (PARTITION BY turbine_id ORDER BY date_key ROWS UNBOUNDED PRECEDING)),
+splits AS (
+  SELECT *, sum1 / n1 AS m1, (total - sum1) / (n - n1) AS m2, (sum1 / n1 - (total - sum1) / (n - n1)) * sqrt(n1 * (n - n1) / n) AS fall
+  FROM days WHERE n1 >= 7 AND n - n1 >= 7),
+best AS (SELECT * FROM splits QUALIFY row_number() OVER (PARTITION BY turbine_id ORDER BY fall DESC, n1) = 1),
+spread AS (
+  SELECT b.turbine_id, sqrt(sum((d.v - CASE WHEN d.n1 <= b.n1 THEN b.m1 ELSE b.m2 END) ^ 2) / (any_value(b.n) - 2)) AS s
+  FROM best b JOIN days d ON b.turbine_id = d.turbine_id GROUP BY 1)
+SELECT turbine_id, CAST(n AS BIGINT) AS days, CAST(strptime(onset, '%Y%m%d') AS DATE) AS onset, m1 AS mean_before, m2 AS mean_after,
+       fall / s AS score, fall / s > 4 AS degraded
+FROM best JOIN spread USING (turbine_id) WHERE s >= 0.001"""
+)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from datetime import date, timedelta
+
 from scadalake.operators import fleet
+from scadalake.operators.analytics import degradation_onset
 from scadalake.plans import silver
 from tests.test_rules import readings
 
@@ -47,3 +51,19 @@ def test_approximate_quartiles_of_a_measure_without_values(spark, tmp_path):
     readings(spark, [("2024-01-01", 1, None, float("nan"), 3.0)]).write.parquet(str(tmp_path / "turbine_readings.parquet"))
     rows = {r.measure: (r.n, r.approx_q1, r.approx_q3) for r in silver.approx_quartiles(spark, str(tmp_path)).collect()}
     assert rows == {"wind_speed": (0, None, None), "wind_direction": (0, None, None), "power_output": (1, 3.0, 3.0)}
+
+
+def test_degradation_is_found_near_its_first_day(spark):
+    """Turbine 1 loses output from day 41 on, 2 gains some, 3 is steady and 4 too new."""
+    made = random.Random(3)
+    shift = {1: lambda day: -30 * (day > 40), 2: lambda day: 30 * (day > 40), 3: lambda day: 0, 4: lambda day: -50 * (day > 6)}
+    first = date(2024, 1, 1)
+    rows = [
+        (turbine, f"{first + timedelta(day - 1):%Y%m%d}", made.gauss(0, 10) + own(day))
+        for turbine, own in shift.items()
+        for day in range(1, 14 if turbine == 4 else 91)
+    ]
+    found = {row.turbine_id: row for row in degradation_onset(spark.createDataFrame(rows, "turbine_id int, date_key string, mean_residual double")).collect()}
+    assert sorted(found) == [1, 2, 3]
+    assert found[1].degraded and abs((found[1].onset - date(2024, 2, 10)).days) <= 2
+    assert not found[2].degraded and not found[3].degraded

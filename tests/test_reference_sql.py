@@ -13,8 +13,11 @@ import os
 import duckdb
 import pytest
 
-from scadalake.plans import fleet, gold, landing, models, quality, silver, statistics
-from scadalake.plans.sql_common import with_fact
+from scadalake.config import ANOMALY_TABLE, DIM_TIME_TABLE, DIM_TURBINE_TABLE, SUMMARY_TABLE
+from scadalake.plans import fleet, gold, jobs, landing, models, quality, silver, statistics
+from scadalake.plans.data import readings
+from scadalake.plans.sql_common import FILLED_CTES, date_key_sql, fence_ctes, with_fact
+from scadalake.sources import TableStore
 from tests.conftest import close_rows
 
 MODULES = (quality, silver, gold, statistics, fleet, models, landing)
@@ -54,3 +57,22 @@ def test_published_fact_equals_reference_fact(spark, data_root, folder):
     assert fact.select("record_sid").distinct().count() == fact.count()
     ref = _duck(data_dir).sql(with_fact("SELECT * FROM fact"))
     assert close_rows(fact.drop("record_sid").collect(), ref.fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_power_fenced_warehouse_equals_reference_tables(spark, data_root, folder, tmp_path):
+    data_dir = os.path.join(data_root, folder)
+    store = TableStore(spark, str(tmp_path / "tables"))
+    fact = jobs.build_power_fenced_warehouse(readings(spark, data_dir), store).fact
+    fences, silver = fence_ctes("filled", ["power_output"])
+    key = date_key_sql("timestamp")
+    ctes = f"WITH {FILLED_CTES}, {fences}, fact AS (SELECT turbine_id, wind_speed, wind_direction, power_output, timestamp, {key} AS date_key FROM {silver})"
+    duck = _duck(data_dir)
+    assert close_rows(fact.drop("record_sid").collect(), duck.sql(f"{ctes} SELECT * FROM fact").fetchall())
+    members = {DIM_TIME_TABLE: f"SELECT DISTINCT {key} FROM filled", DIM_TURBINE_TABLE: "SELECT DISTINCT turbine_id FROM filled"}
+    for table, sql in members.items():
+        rows = store.read(table)
+        assert close_rows(rows.select(rows.columns[0]).collect(), duck.sql(f"{ctes} {sql}").fetchall())
+    summary = f"{ctes} SELECT turbine_id, date_key, min(power_output), max(power_output), avg(power_output) FROM fact GROUP BY ALL"
+    assert close_rows(store.read(SUMMARY_TABLE).collect(), duck.sql(summary).fetchall())
+    assert set(store.read(ANOMALY_TABLE).columns) > {"turbine_id", "date_key", "power_output"}
