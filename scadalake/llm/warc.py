@@ -31,6 +31,8 @@ _READ_BYTES = 1 << 20
 _LINE = b"\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_ID = "urn:x-page:"
+# Begins the ids of pages without a key.
+_NO_KEY = "none-"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -42,30 +44,32 @@ def mark_revisits(pages: DataFrame, key: str = "page_id", page: str = "html", le
     """Add the key of the page that holds the same payload, or null for pages that are stored whole.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
-    with the largest key is stored. A null payload is empty. Pages are only
-    shuffled if they may have such a partner.
+    with the largest key is stored. A null payload is empty. Pages without a key
+    are each stored whole. Pages are only shuffled if they may have such a
+    partner. A column that is already called ``refers_to`` is replaced.
     """
     payload = F.coalesce(F.col(page).cast("string"), F.lit(""))
-    digests = pages.where(F.octet_length(payload) >= least_bytes).select(F.col(key).alias("_key"), F.sha1(payload).alias("_digest"))
+    digests = pages.where(F.col(key).isNotNull() & (F.octet_length(payload) >= least_bytes)).select(F.col(key).alias("_key"), F.sha1(payload).alias("_digest"))
     stored = digests.groupBy("_digest").agg(F.max("_key").alias("_stored"), F.count("*").alias("_pages")).where("_pages > 1")
     revisits = digests.join(stored, "_digest").where("_key < _stored").select("_key", "_stored").distinct()
-    candidate = may_hold(revisits.select("_key"))(F.col(key))
+    candidate = F.coalesce(may_hold(revisits.select("_key"))(F.col(key)), F.lit(False))
     kind = pages.schema[key].dataType
     whole = pages.where(~candidate).withColumn(refers_to, F.lit(None).cast(kind))
     joined = pages.where(candidate).join(revisits, F.col(key) == F.col("_key"), "left").withColumn(refers_to, F.col("_stored"))
     return whole.unionByName(joined.drop("_key", "_stored"))
 
 
-def _record(key: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(key: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit has the headers of its page, but no payload."""
     http = [b"HTTP/1.1 200 OK", b"Content-Type: text/html; charset=utf-8", b"Content-Length: %d" % len(payload), b"", b""]
     block = _LINE.join(http) + (payload if refers_to is None else b"")
+    record_id = f"{_RECORD_ID}{f'{_NO_KEY}{uuid4().hex}' if key is None else key}"
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{_RECORD_ID}{key}>",
+        "WARC-Record-ID": f"<{record_id}>",
         "WARC-Date": date,
         # URLs are written as they are, but for characters that would end the line.
-        "WARC-Target-URI": quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else f"{_RECORD_ID}{key}",
+        "WARC-Target-URI": quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else record_id,
         "Content-Type": "application/http; msgtype=response",
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
     }
@@ -209,8 +213,8 @@ def _rewrite(source: str, target: str, level: int) -> Iterator[dict]:
 def read_records(index: DataFrame) -> DataFrame:
     """The records at the given places: key, type, payload size and digest, and the key a revisit refers to.
 
-    Size and digest are those of the whole payload; revisits carry them in
-    their headers. A response is checked against its stored digest.
+    Pages without a key have none here either. Size and digest are those of the
+    whole payload; revisits carry them in their headers. A response is checked against its stored digest.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,5 +253,6 @@ def _parsed(record: bytes) -> dict:
     }
 
 
-def _key(record_id: str) -> int:
-    return int(record_id.strip("<>").removeprefix(_RECORD_ID))
+def _key(record_id: str) -> int | None:
+    name = record_id.strip("<>").removeprefix(_RECORD_ID)
+    return None if name.startswith(_NO_KEY) else int(name)

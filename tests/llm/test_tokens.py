@@ -62,3 +62,11 @@ def test_ids_without_a_text():
         pieces = Pieces.parse(file.read())
     broken = pa.array([[-5, 10**9, None], None, [], [int(pieces.byte_ids[0xFF])]], pa.list_(pa.int32()))
     assert sentencepiece_codec.decode_ids(pieces, broken).to_pylist() == ["", "", "", "�"]
+
+
+def test_models_with_user_defined_pieces_are_refused(model):
+    proto = sentencepiece_model_pb2.ModelProto()
+    proto.ParseFromString(model)
+    proto.pieces.add(piece="<|sep|>", type=sentencepiece_model_pb2.ModelProto.SentencePiece.USER_DEFINED)
+    with pytest.raises(ValueError, match="user-defined"):
+        Pieces.parse(proto.SerializeToString())

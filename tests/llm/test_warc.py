@@ -60,3 +60,12 @@ def test_empty_table(spark):
     with storage.scratch(spark) as scratch:
         streams = scratch.table(warc.write_archives(pages, scratch.location("streams")), "streams")
         assert warc.read_records(warc.normalise(streams, scratch.location("records"))).collect() == []
+
+
+def test_pages_without_a_key_and_repeated_rows(spark):
+    rows = [(None, None, "same", "x"), (None, "http://a.example/", "same", "x"), (1, None, "same", "x"), (2, None, "same", "x"), (2, None, "same", "x")]
+    pages = warc.mark_revisits(spark.createDataFrame(rows, SCHEMA))
+    with storage.scratch(spark) as scratch:
+        streams = scratch.table(warc.write_archives(pages, scratch.location("streams")), "streams")
+        found = warc.read_records(warc.normalise(streams, scratch.location("records"))).collect()
+    assert sorted(((row.key, row.refers_to) for row in found), key=str) == [(1, 2), (2, None), (2, None), (None, None), (None, None)]
