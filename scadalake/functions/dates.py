@@ -66,6 +66,12 @@ def seconds_of_day(c=TIMESTAMP) -> Column:
     return F.when(valid, hour * 3600 + minute * 60 + second)
 
 
+def wall_clock(c=TIMESTAMP) -> Column:
+    """Date and time of day that a timestamp text names, as seconds since 1970
+    with the clock read as UTC; NULL when either is missing."""
+    return F.unix_date(event_date(c)).cast("long") * 86_400 + seconds_of_day(c)
+
+
 def unix_day(ts) -> Column:
     """Days since 1970-01-01 of an instant, counted in UTC."""
     return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scadalake.config import POWER_OUTPUT, TIMESTAMP, TURBINE_ID, VALID_RANGES
-from scadalake.functions.dates import event_date, seconds_of_day
+from scadalake.functions.dates import wall_clock
 
 _DAY_SECONDS = 86_400
 
@@ -19,8 +19,7 @@ def turbine_outages(readings: DataFrame, longest_gap: int = 3_600) -> DataFrame:
     day to the first of the turbine's next day with readings. So no task gets
     all readings of a busy turbine.
     """
-    clock = F.unix_date(event_date(TIMESTAMP)).cast("long") * _DAY_SECONDS + seconds_of_day(TIMESTAMP)
-    times = readings.select(TURBINE_ID, clock.alias("at")).where("at IS NOT NULL").distinct()
+    times = readings.select(TURBINE_ID, wall_clock().alias("at")).where("at IS NOT NULL").distinct()
     times = times.withColumn("day", F.floor(F.col("at") / _DAY_SECONDS))
     within = times.withColumn("before", F.lag("at").over(Window.partitionBy(TURBINE_ID, "day").orderBy("at")))
     days = times.groupBy(TURBINE_ID, "day").agg(F.min("at").alias("at"), F.max("at").alias("last"))
@@ -35,14 +34,19 @@ def turbine_outages(readings: DataFrame, longest_gap: int = 3_600) -> DataFrame:
     )
 
 
+def counting_turbines(turbines: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Turbines with a site and a usable rated power: turbine_id, site_id, rated_power."""
+    usable = ratings.where((F.col("rated_power") > 0) & (F.col("rated_power") < float("inf")))
+    return turbines.where("site_id IS NOT NULL").join(usable, "turbine_id").select("turbine_id", "site_id", "rated_power")
+
+
 def capacity_factors(fact: DataFrame, turbines: DataFrame, ratings: DataFrame) -> DataFrame:
     """Energy of each wind farm and day as a share of what its rated power allows.
 
     Only turbines with a site and a usable rated power count. One that is
     silent on a day produced nothing, but its rated power still counts.
     """
-    usable = ratings.where((F.col("rated_power") > 0) & (F.col("rated_power") < float("inf")))
-    counting = turbines.where("site_id IS NOT NULL").join(usable, "turbine_id").select("turbine_id", "site_id", "rated_power")
+    counting = counting_turbines(turbines, ratings)
     per_site = counting.groupBy("site_id").agg(F.count("*").alias("turbines"), (F.sum("rated_power") * 24).alias("rated_energy"))
     days = fact.where("date_key IS NOT NULL").groupBy(TURBINE_ID, "date_key").agg((F.avg(POWER_OUTPUT) * 24).alias("energy"))
     produced = (
