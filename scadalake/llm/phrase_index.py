@@ -15,7 +15,8 @@ from where the phrase has it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 from scadalake.llm.text import LETTER_OR_DIGIT, Slab, counts, slabs
 
 WINDOW_WORDS = 13
+# Items are compared in blocks of so many characters, and a pass over the index takes so many along.
 BLOCK_WINDOWS = 100_000
+PASS_CHARACTERS = 20_000_000
 SHARD_BYTES = 1_000_000
 
 
@@ -137,59 +140,65 @@ def find_phrases(index: DataFrame, items: DataFrame, key: str = "item_id", text:
     """The texts that hold a window of an item: shard, number, items and word runs.
 
     The windows of an item are all its runs of ``size`` words, or all its words
-    if they are fewer; an item without words has none. Items are sent to the
-    shards in blocks of limited size, each in a pass of its own, so their
-    number has no bound. ``runs`` are [first, last) places of matching words.
+    if they are fewer; an item without words has none. Items travel to the
+    shards as texts. One pass over the index compares ``PASS_CHARACTERS`` of
+    them, block by block; only more than that take another pass, so their
+    number has no bound. ``runs`` are [first, last) places of matching words;
+    a text has a row for each block in which an item was found.
     """
-    found = None
-    for keys, texts in _blocks(items.select(F.col(key).cast("string"), F.col(text).cast("string"))):
-        phrases = Phrases(texts, size)
-        part = index.select("shard", "n_words", "terms", "ends", "places").mapInArrow(
-            _searcher(phrases, np.array(keys, dtype=object), slack),
-            "shard long, number int, items array<string>, runs array<struct<first: int, last: int>>",
-        )
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        schema = "shard long, number int, items array<string>, runs array<struct<first: int, last: int>>"
-        return index.sparkSession.createDataFrame([], schema)
-    return found
-
-
-def _blocks(items: DataFrame) -> Iterator[tuple[list, list]]:
-    """Items in blocks whose texts have at most as many characters as a block has windows."""
-    keys, texts, length = [], [], 0
-    for row in items.toLocalIterator():
-        if texts and length + len(row[1] or "") > BLOCK_WINDOWS:
-            yield keys, texts
-            keys, texts, length = [], [], 0
-        keys.append(row[0])
-        texts.append(row[1])
-        length += len(row[1] or "")
-    if texts:
-        yield keys, texts
-
-
-def _searcher(phrases: Phrases, keys: np.ndarray, slack: int):
+    schema = "shard long, number int, items array<string>, runs array<struct<first: int, last: int>>"
+    found = []
+    shards = index.select("shard", "n_words", "terms", "ends", "places")
+    blocks = _groups(items.select(F.col(key).cast("string"), F.col(text).cast("string")).toLocalIterator(), BLOCK_WINDOWS, lambda item: len(item[1] or ""))
+    for several in _groups(blocks, PASS_CHARACTERS, lambda block: sum(len(item[1] or "") for item in block)):
+        own = [(np.array([item[0] for item in block], dtype=object), [item[1] for item in block]) for block in several]
+        found.append(shards.mapInArrow(_searcher(own, size, slack), schema))
+    return reduce(DataFrame.unionByName, found) if found else index.sparkSession.createDataFrame([], schema)
+
+
+def _groups(things: Iterable, most: int, length: Callable[..., int]) -> Iterator[list]:
+    """Successive things in lists of at most the given length, or of one thing that is longer."""
+    group, total = [], 0
+    for thing in things:
+        own = length(thing)
+        if group and total + own > most:
+            yield group
+            group, total = [], 0
+        group.append(thing)
+        total += own
+    if group:
+        yield group
+
+
+def _searcher(blocks: list[tuple[np.ndarray, list[str | None]]], size: int, slack: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Windows take far more memory than their text: only one block's are kept.
+        phrases = Phrases(blocks[0][1], size) if len(blocks) == 1 else None
         for batch in batches:
-            for row in range(batch.num_rows):
-                shard, n_words, terms, ends, places = (column[row] for column in batch.columns)
-                n_words, terms, ends, places = (x.values.to_numpy(zero_copy_only=False) for x in (n_words, terms, ends, places))
-                window, start = phrases.occurrences(terms, ends, places, slack)
-                begins = np.cumsum(n_words + 1) - n_words - 1
-                rows = []
-                number = np.searchsorted(begins, start + slack, side="right") - 1
-                for own in np.unique(number):
-                    mine = number == own
-                    first = np.maximum(start[mine] - begins[own] - slack, 0)
-                    last = np.minimum(start[mine] - begins[own] + phrases.lengths[window[mine]] + slack, n_words[own])
-                    items = [x for x in set(keys[phrases.items[window[mine]]]) if x is not None]
-                    rows.append({"shard": shard.as_py(), "number": int(own), "items": items, "runs": _merged(first, last)})
-                yield pa.RecordBatch.from_pylist(rows, _FOUND)
+            for keys, texts in blocks:
+                windows = phrases or Phrases(texts, size)
+                for row in range(batch.num_rows):
+                    yield _search_shard([column[row] for column in batch.columns], windows, keys, slack)
 
     return search
 
 
+def _search_shard(shard: list[pa.Scalar], phrases: Phrases, keys: np.ndarray, slack: int) -> pa.RecordBatch:
+    """The texts of one shard that hold one of the phrases."""
+    n_words, terms, ends, places = (x.values.to_numpy(zero_copy_only=False) for x in shard[1:])
+    window, start = phrases.occurrences(terms, ends, places, slack)
+    begins = np.cumsum(n_words + 1) - n_words - 1
+    rows = []
+    number = np.searchsorted(begins, start + slack, side="right") - 1
+    for own in np.unique(number):
+        mine = number == own
+        first = np.maximum(start[mine] - begins[own] - slack, 0)
+        last = np.minimum(start[mine] - begins[own] + phrases.lengths[window[mine]] + slack, n_words[own])
+        items = [x for x in set(keys[phrases.items[window[mine]]]) if x is not None]
+        rows.append({"shard": shard[0].as_py(), "number": int(own), "items": items, "runs": _merged(first, last)})
+    return pa.RecordBatch.from_pylist(rows, _FOUND)
+
+
 _FOUND = pa.schema(
     [
         ("shard", pa.int64()),
