@@ -1,7 +1,9 @@
 """Quality rules for texts, judged by how far a text strays from its language.
 
 A text is counted into two histograms: its characters by class, and its words
-by how often each common word of the supported languages occurs. Both are
+by how often each common word of the compared languages occurs. The common
+words of four languages are given; those of any other language that makes up a
+fair share of the texts are learned from them. Both histograms are
 compared with the language's reference, the summed histograms of all texts of
 that language that pass the base rules, by Jensen-Shannon distance (base 2, so
 0 means equal and 1 means nothing in common).
@@ -11,15 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scadalake.llm.text import NOT_LINE_BREAK, NOT_WHITE_SPACE, Slab, counts, mix, slabs, windows
 
-# The most frequent words of running text, by language.
+# The most frequent words of running text, for languages that needn't be learned.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach",
     "en": "the of and to in a is that for it as was with be by on not he i this are or his from at which but have an had they you were",
@@ -40,7 +43,9 @@ class QualityRules:
     A text strays when both distances exceed their limits. The histograms of
     short texts are noisy, so a limit is its base plus its slack divided by
     the square root of the number of words; below ``guard_words`` words the
-    base rules judge alone.
+    base rules judge alone. A language is learned if at least
+    ``min_language_percent`` of the texts and ``min_language_texts`` state it,
+    so there are never more than a few dozen.
     """
 
     min_words: int = 20
@@ -52,6 +57,9 @@ class QualityRules:
     word_limit: float = 0.12
     word_slack: float = 1.5
     max_reference_symbols_percent: int = 10
+    learned_words: int = 30
+    min_language_percent: int = 2
+    min_language_texts: int = 20
 
 
 def _class_of_bytes() -> np.ndarray:
@@ -70,12 +78,31 @@ def _class_of_bytes() -> np.ndarray:
 _CLASSES = _class_of_bytes()
 _IS_SYMBOL = np.isin(np.arange(256), list(_SYMBOLS))
 _IN_COMMON_WORD = NOT_WHITE_SPACE & ~np.isin(np.arange(256), list(_SENTENCE_MARKS))
-_VOCABULARY = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
+# The same words for Spark: what lies between white space and sentence marks, if it begins with a letter.
+_WORD = r"""[^\x20\x09-\x0D.,;:'"!?()\-]+"""
+
+
+def _learned_words(docs: DataFrame, text: str, language: str, rules: QualityRules) -> dict[str, list[str]]:
+    """The words that most texts of a language hold, for each language to be learned."""
+    stated = docs.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text"))
+    least = max(rules.min_language_texts, docs.count() * rules.min_language_percent / 100)
+    others = stated.where(F.col("language").isNotNull() & ~F.col("language").isin(list(COMMON_WORDS)))
+    learned = [row.language for row in others.groupBy("language").count().where(F.col("count") >= least).collect()]
+    if not learned:
+        return {}
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    words = F.explode(F.array_distinct(F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0)))).alias("word")
+    texts = stated.where(F.col("language").isin(learned)).select("language", words).where(F.col("word").rlike(r"^\p{L}")).groupBy("language", "word").count()
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
+    result = {name: [] for name in learned}
+    for row in texts.withColumn("rank", rank).where(F.col("rank") <= rules.learned_words).collect():
+        result[row.language].append(row.word)
+    return result
 
 
-def _word_ids(hashes: np.ndarray) -> np.ndarray:
+def _word_ids(hashes: np.ndarray, vocabulary: tuple[str, ...]) -> np.ndarray:
     """The place of each hashed word in the common vocabulary, its size for any other."""
-    [slab] = slabs(pa.array(["\n".join(_VOCABULARY)]))
+    [slab] = slabs(pa.array(["\n".join(vocabulary)]))
     words = slab.spans(NOT_LINE_BREAK)
     known = slab.hashes(words.start, words.end)
     order = np.argsort(known)
@@ -108,7 +135,7 @@ def _repeated_lines(slab: Slab, words_start: np.ndarray) -> np.ndarray:
     return counts(text, slab.count) - counts(distinct.astype(np.int64), slab.count)
 
 
-def _profile(slab: Slab, rules: QualityRules) -> dict[str, np.ndarray]:
+def _profile(slab: Slab, rules: QualityRules, vocabulary: tuple[str, ...]) -> dict[str, np.ndarray]:
     """The counts and histograms of each text of a slab."""
     words = slab.spans(NOT_WHITE_SPACE)
     classes = _CLASSES[slab.data]
@@ -116,8 +143,8 @@ def _profile(slab: Slab, rules: QualityRules) -> dict[str, np.ndarray]:
     text = np.repeat(np.arange(slab.count), np.diff(slab.bounds))
     width = len(CHARACTER_CLASSES)
     lowered = slab.lower().spans(_IN_COMMON_WORD)
-    ids = _word_ids(slab.lower().hashes(lowered.start, lowered.end))
-    vocabulary = len(_VOCABULARY) + 1
+    ids = _word_ids(slab.lower().hashes(lowered.start, lowered.end), vocabulary)
+    places = len(vocabulary) + 1
     return {
         "n_words": counts(words.text, slab.count),
         "word_chars": slab.totals(seen & NOT_WHITE_SPACE[slab.data]),
@@ -125,7 +152,7 @@ def _profile(slab: Slab, rules: QualityRules) -> dict[str, np.ndarray]:
         "n_dup_lines": _repeated_lines(slab, words.start),
         "n_repeat_words": _repeated_words(slab.hashes(words.start, words.end), words.text, rules.repeat_window, slab.count),
         "classes": np.bincount(text[seen] * width + classes[seen], minlength=slab.count * width).reshape(-1, width),
-        "common": np.bincount(lowered.text * vocabulary + ids, minlength=slab.count * vocabulary).reshape(-1, vocabulary),
+        "common": np.bincount(lowered.text * places + ids, minlength=slab.count * places).reshape(-1, places),
     }
 
 
@@ -148,18 +175,19 @@ def _base_failed(profile: dict[str, np.ndarray], rules: QualityRules) -> np.ndar
 
 @dataclass(frozen=True)
 class References:
-    """The summed histograms of each language, one row per language."""
+    """The common words of all languages, and each language's summed histograms, one row per language."""
 
     languages: tuple[str, ...]
+    vocabulary: tuple[str, ...]
     classes: np.ndarray
     common: np.ndarray
 
 
 def language_references(docs: DataFrame, text: str = "text", language: str = "lang", rules: QualityRules = QualityRules()) -> References:
-    """Sum the histograms of all texts of each supported language that look like prose.
+    """Sum the histograms of all texts of each given or learned language that look like prose.
 
     Texts that fail the base rules or hold many symbols are left out, as are
-    rows with no language or another one. Partitions send one row of sums per
+    rows with no language or one that too few texts state. Partitions send one row of sums per
     language and batch, so the result has a fixed size.
     """
 
@@ -168,7 +196,7 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
             codes = np.array([languages.get(x, -1) for x in batch.column(1).to_pylist()])
             sums = np.zeros((len(languages), width), dtype=np.int64)
             for slab in slabs(batch.column(0)):
-                profile = _profile(slab, rules)
+                profile = _profile(slab, rules, vocabulary)
                 own = codes[slab.first : slab.first + slab.count]
                 prose = 100 * profile["n_symbols"] <= rules.max_reference_symbols_percent * profile["n_words"]
                 good = prose & ~_base_failed(profile, rules) & (own >= 0)
@@ -176,13 +204,15 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
             code, place = np.nonzero(sums)
             yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(place), pa.array(sums[code, place])], ["code", "place", "total"])
 
-    languages = {name: code for code, name in enumerate(sorted(COMMON_WORDS))}
-    width = len(CHARACTER_CLASSES) + len(_VOCABULARY) + 1
+    common = {name: words.split() for name, words in COMMON_WORDS.items()} | _learned_words(docs, text, language, rules)
+    vocabulary = tuple(sorted({word for words in common.values() for word in words}))
+    languages = {name: code for code, name in enumerate(sorted(common))}
+    width = len(CHARACTER_CLASSES) + len(vocabulary) + 1
     sums = docs.select(F.col(text).cast("string"), F.col(language).cast("string")).mapInArrow(batch_sums, "code long, place long, total long")
     result = np.zeros((len(languages), width))
     for row in sums.groupBy("code", "place").agg(F.sum("total").alias("total")).collect():
         result[row.code, row.place] = row.total
-    return References(tuple(languages), result[:, : len(CHARACTER_CLASSES)], result[:, len(CHARACTER_CLASSES) :])
+    return References(tuple(languages), vocabulary, result[:, : len(CHARACTER_CLASSES)], result[:, len(CHARACTER_CLASSES) :])
 
 
 def quality(text: Column, references: References, rules: QualityRules = QualityRules(), language: Column | None = None) -> Column:
@@ -201,7 +231,7 @@ def quality(text: Column, references: References, rules: QualityRules = QualityR
     def judge(texts: pa.Array, comparable: pa.Array) -> pa.Array:
         comparable = comparable.to_numpy(zero_copy_only=False)
         return pa.concat_arrays(
-            [_verdicts(_profile(slab, rules), comparable[slab.first : slab.first + slab.count], references, rules) for slab in slabs(texts)]
+            [_verdicts(_profile(slab, rules, references.vocabulary), comparable[slab.first : slab.first + slab.count], references, rules) for slab in slabs(texts)]
         )
 
     known = [name for name, own in zip(references.languages, references.common) if own.sum() > 0]

@@ -59,3 +59,17 @@ def test_a_language_without_reference_is_judged_by_the_base_rules(spark):
     references = q.language_references(docs.where("doc_id < 30"))
     judged = docs.select("doc_id", q.quality(docs.text, references, language=docs.lang)["kept"].alias("kept")).where("doc_id >= 30")
     assert {row.doc_id: row.kept for row in judged.collect()} == {30: True, 31: False, 32: False}
+
+
+def test_a_learned_language_has_a_reference_of_its_own(spark):
+    # Made-up words in Cyrillic letters.
+    letters = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувщхыз")
+    rows = [(k, prose(k, 200), "en", "x", 1) for k in range(40)]
+    rows += [(k, prose(k, 200).translate(letters), "ru", "x", 1) for k in range(40, 80)]
+    rows += [(80, prose(80, 200).translate(letters), None, "x", 1), (81, " | ".join(f"{x}##" for x in prose(81, 200).split() if len(x) > 3), "ru", "x", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    references = q.language_references(docs)
+    assert references.languages == ("de", "en", "es", "fr", "ru")
+    judged = docs.select("doc_id", q.quality(docs.text, references, language=docs.lang).alias("q")).select("doc_id", "q.language", "q.kept").collect()
+    assert {row.doc_id for row in judged if not row.kept} == {81}
+    assert {row.doc_id for row in judged if row.language == "ru"} >= set(range(40, 81))
