@@ -15,7 +15,7 @@ from where the phrase has it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from scadalake.llm.text import LETTER_OR_DIGIT, Slab, counts, slabs
 
 WINDOW_WORDS = 13
-# Items are compared in blocks of so many characters, and a pass over the index takes so many along.
-BLOCK_WINDOWS = 100_000
-PASS_CHARACTERS = 20_000_000
+# One pass over the index takes along items of so many characters (some 30 MB in each task).
+PASS_CHARACTERS = 5_000_000
 SHARD_BYTES = 1_000_000
 
 
@@ -85,36 +84,37 @@ def indexed_texts(index: DataFrame) -> DataFrame:
 
 
 class Phrases:
-    """A block of windows: their terms, their lengths and the items they come from."""
+    """The windows of some items: where each starts among the items' words, its length and its item."""
 
     def __init__(self, texts: list[str | None], size: int):
-        terms, items, lengths = [], [], []
+        terms, per_text = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
         for slab in slabs(pa.array(texts, pa.string())):
             own, owner = _terms(slab)
-            per_text = counts(owner, slab.count)
-            begins = np.cumsum(per_text) - per_text
-            for item in np.flatnonzero(per_text):
-                length = min(size, per_text[item])
-                starts = begins[item] + np.arange(per_text[item] - length + 1)
-                padded = np.zeros((len(starts), size), dtype=np.int64)
-                padded[:, :length] = own[starts[:, None] + np.arange(length)]
-                terms.append(padded)
-                items.append(np.full(len(starts), slab.first + item))
-                lengths.append(np.full(len(starts), length))
-        self.terms = np.concatenate(terms) if terms else np.empty((0, size), dtype=np.int64)
-        self.items = np.concatenate(items) if items else np.empty(0, dtype=np.int64)
-        self.lengths = np.concatenate(lengths) if lengths else np.empty(0, dtype=np.int64)
+            terms.append(own)
+            per_text.append(counts(owner, slab.count))
+        # Items share most of their words: each is looked up once in a shard.
+        self.vocabulary, self.words = np.unique(np.concatenate(terms), return_inverse=True)
+        n_words = np.concatenate(per_text)
+        length = np.minimum(n_words, size)
+        many = np.where(n_words > 0, n_words - length + 1, 0)
+        self.size = size
+        self.items = np.repeat(np.arange(len(n_words)), many)
+        self.lengths = length[self.items]
+        self.starts = np.arange(len(self.items)) + (np.cumsum(n_words) - n_words - np.cumsum(many) + many)[self.items]
 
     def occurrences(self, terms: np.ndarray, ends: np.ndarray, places: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
         """Windows found in a shard, with the places where they start."""
         nothing = np.empty(0, dtype=np.int64)
-        if not len(terms) or not len(self.terms):
+        if not len(terms) or not len(self.items):
             return nothing, nothing
-        size = self.terms.shape[1]
-        inside = np.arange(size) < self.lengths[:, None]
-        at = np.searchsorted(terms, self.terms).clip(max=len(terms) - 1)
-        whole = np.flatnonzero(((terms[at] == self.terms) | ~inside).all(axis=1))
-        at, inside = at[whole], inside[whole]
+        size = self.size
+        place = np.searchsorted(terms, self.vocabulary).clip(max=len(terms) - 1)
+        present = np.concatenate([[0], np.cumsum((terms[place] == self.vocabulary)[self.words])])
+        whole = np.flatnonzero(present[self.starts + self.lengths] - present[self.starts] == self.lengths)
+        if not len(whole):
+            return nothing, nothing
+        inside = np.arange(size) < self.lengths[whole, None]
+        at = place[self.words[(self.starts[whole, None] + np.arange(size)).clip(max=len(self.words) - 1)]]
         begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         frequency = np.where(inside, (ends - begins)[at], np.iinfo(np.int64).max)
         by_rarity = np.argsort(frequency, axis=1, kind="stable")
@@ -140,45 +140,39 @@ def find_phrases(index: DataFrame, items: DataFrame, key: str = "item_id", text:
     """The texts that hold a window of an item: shard, number, items and word runs.
 
     The windows of an item are all its runs of ``size`` words, or all its words
-    if they are fewer; an item without words has none. Items travel to the
-    shards as texts. One pass over the index compares ``PASS_CHARACTERS`` of
-    them, block by block; only more than that take another pass, so their
-    number has no bound. ``runs`` are [first, last) places of matching words;
-    a text has a row for each block in which an item was found.
+    if they are fewer; an item without words has none. One pass over the index
+    compares ``PASS_CHARACTERS`` of items; only more than that take another
+    pass, so their number has no bound. ``runs`` are [first, last) places of
+    matching words; a text has a row for each pass that found an item in it.
     """
     schema = "shard long, number int, items array<string>, runs array<struct<first: int, last: int>>"
-    found = []
     shards = index.select("shard", "n_words", "terms", "ends", "places")
-    blocks = _groups(items.select(F.col(key).cast("string"), F.col(text).cast("string")).toLocalIterator(), BLOCK_WINDOWS, lambda item: len(item[1] or ""))
-    for several in _groups(blocks, PASS_CHARACTERS, lambda block: sum(len(item[1] or "") for item in block)):
-        own = [(np.array([item[0] for item in block], dtype=object), [item[1] for item in block]) for block in several]
-        found.append(shards.mapInArrow(_searcher(own, size, slack), schema))
+    found = [
+        shards.mapInArrow(_searcher(Phrases(texts, size), np.array(keys, dtype=object), slack), schema)
+        for keys, texts in _blocks(items.select(F.col(key).cast("string"), F.col(text).cast("string")))
+    ]
     return reduce(DataFrame.unionByName, found) if found else index.sparkSession.createDataFrame([], schema)
 
 
-def _groups(things: Iterable, most: int, length: Callable[..., int]) -> Iterator[list]:
-    """Successive things in lists of at most the given length, or of one thing that is longer."""
-    group, total = [], 0
-    for thing in things:
-        own = length(thing)
-        if group and total + own > most:
-            yield group
-            group, total = [], 0
-        group.append(thing)
-        total += own
-    if group:
-        yield group
+def _blocks(items: DataFrame) -> Iterator[tuple[list, list]]:
+    """Keys and texts of the items, as many at once as one pass compares."""
+    keys, texts, length = [], [], 0
+    for row in items.toLocalIterator():
+        if texts and length + len(row[1] or "") > PASS_CHARACTERS:
+            yield keys, texts
+            keys, texts, length = [], [], 0
+        keys.append(row[0])
+        texts.append(row[1])
+        length += len(row[1] or "")
+    if texts:
+        yield keys, texts
 
 
-def _searcher(blocks: list[tuple[np.ndarray, list[str | None]]], size: int, slack: int):
+def _searcher(phrases: Phrases, keys: np.ndarray, slack: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Windows take far more memory than their text: only one block's are kept.
-        phrases = Phrases(blocks[0][1], size) if len(blocks) == 1 else None
         for batch in batches:
-            for keys, texts in blocks:
-                windows = phrases or Phrases(texts, size)
-                for row in range(batch.num_rows):
-                    yield _search_shard([column[row] for column in batch.columns], windows, keys, slack)
+            for row in range(batch.num_rows):
+                yield _search_shard([column[row] for column in batch.columns], phrases, keys, slack)
 
     return search
 

@@ -33,9 +33,8 @@ def by_reading(docs, items):
     return sorted(result)
 
 
-@pytest.mark.parametrize("block,one_pass", [(100_000, 20_000_000), (10, 20_000_000), (10, 100)])
-def test_contamination_matches_reading(spark, monkeypatch, block, one_pass):
-    monkeypatch.setattr(phrase_index, "BLOCK_WINDOWS", block)
+@pytest.mark.parametrize("one_pass", [5_000_000, 10])
+def test_contamination_matches_reading(spark, monkeypatch, one_pass):
     monkeypatch.setattr(phrase_index, "PASS_CHARACTERS", one_pass)
     question = prose(1, 20)
     items = [(1, question, "x"), (2, "Short, ANSWER!", "x"), (3, None, "x"), (4, " ", "x"), (None, prose(2, 14), "x"), (10, question, "x"), (5, "a", "x")]
