@@ -5,11 +5,13 @@ on one UTC calendar date. The jobs below take the batches after the last one
 committed, in date order, and merge them into their tables:
 
 ``load_bronze_batches``
-    append the batch rows to bronze, partitioned by turbine, tagged with the
-    id of the run that wrote them. The batch log then records each load date
-    with that run id, which commits it: ``committed_bronze`` shows only rows
-    whose (load date, run) is in the log, so rows of a run stopped before its
-    commit stay invisible and the rerun loads the batch exactly once.
+    append the rows of each batch to bronze, tagged with the id of the run that
+    wrote them. The batch log then records the load date with that run id, which
+    commits it: ``committed_bronze`` shows only rows whose (load date, run) is in
+    the log, so rows of a run stopped before its commit stay invisible and the
+    rerun loads the batch exactly once. Batches land in a few files each and are
+    then filed by turbine together: a file for each turbine and load date would
+    make more files than the rows are worth.
 ``merge_latest``
     upsert rows into a table holding the latest delivered version of each
     (turbine, timestamp text): the version with the greatest load instant,
@@ -35,6 +37,7 @@ equal those of merging the batches one by one.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +63,14 @@ from scadalake.sources.readings import READING_SCHEMA
 from scadalake.sources.tables import TableStore
 
 INCREMENTAL_BRONZE = "bronze_incremental"
+LANDED_BRONZE = "bronze_incremental_landed"
 LATEST_TABLE = "silver_latest_readings"
 DISTINCT_STATE = "distinct_readings"
 INCREMENTAL_SUMMARY = "gold_daily_summary_incremental"
 
+# Marks the runs that write batches as they came.
+_LANDED = "landed-"
+
 _EPOCH = date(1970, 1, 1)
 LOG_SCHEMA = T.StructType(
     [
@@ -105,10 +112,15 @@ class BatchLog:
     def commit(self, dates: list[date], run_id: str = "") -> None:
         now = datetime.now(timezone.utc)
         log = self.store.spark.createDataFrame([(d, run_id, now) for d in dates], LOG_SCHEMA)
-        self.store.write(log, self.name, mode="append")
+        self.store.write(log.coalesce(1), self.name, mode="append")
 
     def committed(self) -> DataFrame:
-        return self.store.read(self.name, LOG_SCHEMA).select("load_date", "run_id")
+        """Each load date with the run that wrote its rows last."""
+        return self.store.read(self.name, LOG_SCHEMA).groupBy("load_date").agg(F.max_by("run_id", "committed_at").alias("run_id"))
+
+    def landed(self) -> dict[date, str]:
+        """The load dates that are committed, but not yet filed by turbine, with their runs."""
+        return {row.load_date: row.run_id for row in self.committed().where(F.col("run_id").startswith(_LANDED)).collect()}
 
 
 def pending_dates(raw: DataFrame, after: date | None) -> list[date]:
@@ -148,27 +160,69 @@ def _parts_of(df: DataFrame) -> list[str]:
 
 def load_bronze_batches(raw: DataFrame, store: TableStore, max_batches: int | None = None) -> list[date]:
     """Append the next load dates to the incremental bronze table, each as a
-    batch that is committed on its own; returns the dates."""
-    log = BatchLog(store, INCREMENTAL_BRONZE)
+    batch that is committed on its own; returns the dates.
+
+    The raw rows are read once and dealt by load date, so each batch reads its
+    own rows only. Batches are small next to a cluster, so several are written
+    at a time; they are committed in date order.
+    """
+    spark, log = store.spark, BatchLog(store, INCREMENTAL_BRONZE)
     dates = pending_dates(raw, log.last())[:max_batches]
-    for day in dates:
+    if dates:
+        run_id = _LANDED + uuid.uuid4().hex
+        with storage.scratch(spark) as space, ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+            batches = space.location("bronze-batches")
+            rows = rows_loaded_between(raw, dates[0], dates[-1]).select(*READING_COLUMNS, "load_ts", load_date("load_ts").alias("load_date"))
+            rows.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(batches)
+            schema = rows.drop("load_date").schema
+
+            def land(day: date) -> None:
+                batch = spark.read.schema(schema).parquet(f"{batches}/load_date={day}")
+                store.write(batch, f"{LANDED_BRONZE}/run_id={run_id}/load_date={day}")
+
+            writes = [pool.submit(land, day) for day in dates]
+            landed = []
+            for day, write, following in zip(dates, writes, [*writes[1:], None]):
+                write.result()
+                landed.append(day)
+                if following is None or not following.done():
+                    log.commit(landed, run_id)
+                    landed = []
+    _file_by_turbine(store, log)
+    return dates
+
+
+def _file_by_turbine(store: TableStore, log: BatchLog) -> None:
+    """Move the landed batches into the table that is partitioned by turbine.
+
+    The log then names the run that moved them, so their first copies are no
+    longer read; the storage's own retention rules may remove those.
+    """
+    landed = log.landed()
+    if landed:
         run_id = uuid.uuid4().hex
-        rows = rows_loaded_between(raw, day, day).select(
-            *READING_COLUMNS, "load_ts", load_date("load_ts").alias("load_date"), F.lit(run_id).alias("run_id")
-        )
+        rows = _landed_rows(store, log, landed).withColumn("run_id", F.lit(run_id))
         store.write(rows, INCREMENTAL_BRONZE, partition_by=(TURBINE_ID,), mode="append")
-        log.commit([day], run_id)
-    return dates
+        log.commit(sorted(landed), run_id)
+
+
+def _landed_rows(store: TableStore, log: BatchLog, landed: dict[date, str]) -> DataFrame:
+    rows = store.read(LANDED_BRONZE, BRONZE_BATCH_SCHEMA).where(F.col("run_id").isin(sorted(set(landed.values()))))
+    return rows.join(F.broadcast(log.committed()), ["load_date", "run_id"], "left_semi").select(*BRONZE_BATCH_SCHEMA.fieldNames())
 
 
 def committed_bronze(store: TableStore) -> DataFrame:
     """Bronze rows of committed batches: the five reading columns and load_ts.
 
-    The batch log is one row per load date, so the semi-join broadcasts it.
+    The batch log has few rows for each load date, so the semi-join broadcasts it.
     """
-    committed = BatchLog(store, INCREMENTAL_BRONZE).committed()
-    rows = store.read(INCREMENTAL_BRONZE, BRONZE_BATCH_SCHEMA)
-    return rows.join(committed, ["load_date", "run_id"], "left_semi").select(*READING_COLUMNS, "load_ts")
+    log = BatchLog(store, INCREMENTAL_BRONZE)
+    rows = store.read(INCREMENTAL_BRONZE, BRONZE_BATCH_SCHEMA).join(F.broadcast(log.committed()), ["load_date", "run_id"], "left_semi")
+    rows = rows.select(*BRONZE_BATCH_SCHEMA.fieldNames())
+    landed = log.landed()
+    if landed:
+        rows = rows.unionByName(_landed_rows(store, log, landed))
+    return rows.select(*READING_COLUMNS, "load_ts")
 
 
 LATEST_COLUMNS = (TURBINE_ID, TIMESTAMP, *MEASURES, "source_file", "load_ts")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -45,6 +46,25 @@ def test_stopped_bronze_run_leaves_no_visible_rows_and_rerun_loads_once(spark, s
     assert close_rows(got, expected)
 
 
+def test_batches_share_the_files_of_a_turbine_also_after_a_stop(spark, tmp_path, monkeypatch):
+    """Made-up readings of two turbines over six load dates; the first run stops before it files them by turbine."""
+    rows = [(f"2024-01-0{day} 10:00:00", turbine, 1.0, 2.0, float(day), "a.csv", datetime(2024, 1, day, 11, tzinfo=timezone.utc)) for day in range(1, 7) for turbine in (1, 2)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    store = TableStore(spark, str(tmp_path / "wh"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(incremental, "_file_by_turbine", stop)
+        incremental.load_bronze_batches(raw, store, max_batches=4)
+    assert incremental.committed_bronze(store).count() == 8
+    assert [day.day for day in incremental.load_bronze_batches(raw, store)] == [5, 6]
+    expected = raw.select(*READING_SCHEMA.fieldNames(), "load_ts").collect()
+    assert close_rows(incremental.committed_bronze(store).collect(), expected)
+    assert len(list((tmp_path / "wh" / incremental.INCREMENTAL_BRONZE).glob("turbine_id=*/*.parquet"))) == 2
+
+
 def _duck(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
