@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scadalake.config import DAY_KEYS, POWER_OUTPUT, SIGMA_MULTIPLIER, TIMESTAMP, TURBINE_ID, WIND_SPEED
 from scadalake.functions.dates import date_key, event_date, format_date_key, load_date, seconds_of_day
 from scadalake.operators.joins import join_group_stats
+from scadalake.operators.shares import dealt
 
 
 def daily_summary(fact: DataFrame, keys=DAY_KEYS, measure: str = POWER_OUTPUT) -> DataFrame:
@@ -186,7 +187,7 @@ def conflicting_readings(raw: DataFrame) -> DataFrame:
     measure triple (NULL equals NULL, NaN equals NaN). Rows are dealt by
     reading once, and versions and readings are both counted in that layout.
     """
-    versions = raw.repartition(TURBINE_ID, TIMESTAMP).groupBy(TURBINE_ID, TIMESTAMP, "wind_speed", "wind_direction", POWER_OUTPUT).agg(
+    versions = dealt(raw, raw.count(), TURBINE_ID, TIMESTAMP).groupBy(TURBINE_ID, TIMESTAMP, "wind_speed", "wind_direction", POWER_OUTPUT).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("load_ts").alias("first"),
         F.max("load_ts").alias("last"),
