@@ -133,13 +133,20 @@ def publish_gold(silver: DataFrame, store: TableStore) -> DataFrame:
     return fact
 
 
-def build_warehouse(readings: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT) -> WarehouseResult:
-    """Bronze, silver and gold from raw readings (see the module notes)."""
+def publish_bronze_and_silver(readings: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT):
+    """The layers before gold, from readings grouped once; returns (silver table, report, audit, fences)."""
     with storage.finished_job(store.spark):
         distinct, report, result = gate(readings, config)
         _write_bronze(readings, report, store, config)
         bronze = store.read(BRONZE_TABLE, READING_SCHEMA)
         silver, fences = publish_silver(bronze, store, config, distinct)
+        return silver, report, result, fences
+
+
+def build_warehouse(readings: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT) -> WarehouseResult:
+    """Bronze, silver and gold from raw readings (see the module notes)."""
+    with storage.finished_job(store.spark):
+        silver, report, result, fences = publish_bronze_and_silver(readings, store, config)
         fact = publish_gold(silver, store)
         return WarehouseResult(result, report, fences, fact)
 
