@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scadalake import storage
-from scadalake.config import POWER_OUTPUT, TIMESTAMP, TURBINE_ID, VALID_RANGES
+from scadalake.config import POWER_OUTPUT, READING_COLUMNS, TIMESTAMP, TURBINE_ID, VALID_RANGES
 from scadalake.functions.dates import wall_clock
+from scadalake.operators import cleaning
 from scadalake.operators.fleet import counting_turbines, turbine_outages
+from scadalake.operators.shares import dealt
 
 SLOT_SECONDS = 600
 _DAY_SECONDS = 86_400
@@ -28,8 +30,9 @@ _SEARCH_KM = (10, 80, 640, 12_743)
 
 def with_slot(readings: DataFrame) -> DataFrame:
     """The readings that have a time, with the start of their slot."""
-    at = wall_clock()
-    return readings.withColumn("slot", at - at % SLOT_SECONDS).where("slot IS NOT NULL")
+    # A column of its own, so that the text is read once for both uses.
+    timed = readings.withColumn("at", wall_clock()).where("at IS NOT NULL")
+    return timed.withColumn("slot", F.col("at") - F.col("at") % SLOT_SECONDS).drop("at")
 
 
 def _valid(measure: str) -> Column:
@@ -37,20 +40,23 @@ def _valid(measure: str) -> Column:
     return F.when(F.col(measure).between(*VALID_RANGES[measure]), F.col(measure))
 
 
-def ten_minute_series(distinct: DataFrame, longest_gap: int = 3_600) -> DataFrame:
+def ten_minute_series(readings: DataFrame, longest_gap: int = 3_600) -> DataFrame:
     """Mean wind speed and power per turbine and slot, with short gaps filled.
 
     Where a measure has no valid value, it lies on the straight line between
     the slots before and after that have one, if those start at most
-    ``longest_gap`` seconds apart. Readings are averaged before they are put in
-    order, so a busy logger adds no more rows than any other.
+    ``longest_gap`` seconds apart. Copies of a reading count once. Readings are
+    averaged before they are put in order, so a busy logger adds no more rows
+    than any other.
     """
     measures = ("wind_speed", POWER_OUTPUT)
-    slots = with_slot(distinct).groupBy(TURBINE_ID, "slot").agg(F.count("*").alias("readings"), *(F.avg(_valid(m)).alias(m) for m in measures))
+    timed = dealt(with_slot(readings), readings.count(), TURBINE_ID, "slot")
+    distinct = cleaning.deduplicate(timed, (*READING_COLUMNS, "slot"))
+    slots = distinct.groupBy(TURBINE_ID, "slot").agg(F.count("*").alias("readings"), *(F.avg(_valid(m)).alias(m) for m in measures))
     slots = storage.materialize(slots, "slots")
     parts = [slots.select(TURBINE_ID, "slot", "readings"), *(_without_gaps(slots, m, longest_gap) for m in measures)]
-    series = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(TURBINE_ID, "slot")
-    whole = series.agg(
+    series = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    whole = dealt(series, len(parts) * slots.count(), TURBINE_ID, "slot").groupBy(TURBINE_ID, "slot").agg(
         F.coalesce(F.max("readings"), F.lit(0).cast("long")).alias("readings"),
         *(F.max(m).alias(m) for m in measures),
         F.coalesce(F.max(f"{POWER_OUTPUT}_filled"), F.lit(False)).alias("power_filled"),
