@@ -65,10 +65,11 @@ def load_day(spark: SparkSession, landing_root: str, store: SnapshotStore, day:
     Without a new file nothing changes.
     """
     wanted = load_date_of(F.col("file_name")).eqNullSafe(F.lit(day).cast("date"))
-    if landing.new_files(spark, landing_root, store).where(wanted).isEmpty():
-        return
     with storage.finished_job(spark), store.transaction():
-        files = landing.ingest_landing_files(spark, landing_root, store, config, wanted=wanted)
+        files = storage.materialize(landing.new_files(spark, landing_root, store).where(wanted), "day-files")
+        if files.isEmpty():
+            return
+        files = landing.ingest_landing_files(spark, landing_root, store, config, files=files)
         loaded = F.col("status") == "loaded"
         files_loaded, files_quarantined = files.agg(F.count_if(loaded), F.count_if(~loaded)).first()
         bronze_rows = landing.manifest(store).where(loaded).agg(F.coalesce(F.sum("data_rows"), F.lit(0))).first()[0]

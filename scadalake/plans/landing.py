@@ -19,10 +19,9 @@ the next run, exactly once.
 
 from __future__ import annotations
 
-import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scadalake import storage
@@ -83,42 +82,36 @@ def warehouse_from_landing(
         return jobs.build_warehouse(readings, store, config)
 
 
+def _binary_files(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Every ``*.csv`` below the root as a whole."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(landing_root)
+
+
 def _landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
     """Every ``*.csv`` below the root, listed without reading its content."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .load(landing_root)
-        .select("path", F.col("_metadata.file_path").alias("file_uri"))
-    )
-    return listing.select(relative_file_name(F.col("file_uri"), landing_root).alias("file_name"), "path", "file_uri")
+    listing = _binary_files(spark, landing_root).select(F.col("_metadata.file_path").alias("file_uri"))
+    return listing.select(relative_file_name(F.col("file_uri"), landing_root).alias("file_name"), "file_uri")
 
 
 def new_files(spark: SparkSession, landing_root: str, store: TableStore) -> DataFrame:
-    """The landing files that no run has seen: file_name, path and file_uri."""
+    """The landing files that no run has seen: file_name and file_uri."""
     files = _landing_files(spark, landing_root)
     if store.exists(MANIFEST_TABLE):
         files = files.join(store.read(MANIFEST_TABLE).select("file_name"), "file_name", "left_anti")
     return files
 
 
-def _literal_path(path: str) -> str:
-    """The path with characters escaped that file patterns would interpret."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def ingest_landing_files(
     spark: SparkSession,
     landing_root: str,
     store: TableStore,
     config: WarehouseConfig = DEFAULT,
     run_id: str | None = None,
-    wanted: Column | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest the landing files not seen before; returns this run's manifest rows.
 
-    ``wanted`` is a condition on ``file_name`` that limits the run to some files.
+    ``files`` limits the run to some of the ``new_files``.
 
     Columns: file_name, data_rows, critical_null_rows, status ('loaded' or
     'quarantined'), ingest_batch, ingested_at. Only new files are read; as
@@ -126,11 +119,9 @@ def ingest_landing_files(
     """
     run_id = run_id or uuid.uuid4().hex
     with storage.scratch(spark) as scratch:
-        files = new_files(spark, landing_root, store)
-        files = scratch.table(files if wanted is None else files.where(wanted), "landing-files")
-        paths = [_literal_path(row.path) for row in files.select("path").toLocalIterator()]
-        # With nothing new there is no path to read; the join leaves no row of the root.
-        rows = read_readings_csv(spark, paths or landing_root, with_file_path=True).withColumnRenamed("file_path", "file_uri")
+        files = scratch.table(new_files(spark, landing_root, store) if files is None else files, "landing-files")
+        uris = [row.file_uri for row in files.select("file_uri").toLocalIterator()]
+        rows = read_readings_csv(spark, landing_root, with_file_path=True, only=uris).withColumnRenamed("file_path", "file_uri")
         rows = scratch.table(rows.join(files.select("file_uri", "file_name"), "file_uri").drop("file_uri"), "landing-rows")
 
         per_file = rows.groupBy("file_name").agg(
@@ -143,7 +134,7 @@ def ingest_landing_files(
                 "file_name",
                 F.coalesce("data_rows", F.lit(0)).alias("data_rows"),
                 F.coalesce("critical_null_rows", F.lit(0)).alias("critical_null_rows"),
-                "path",
+                "file_uri",
             )
             .withColumn("status", F.when(F.col("critical_null_rows") == 0, "loaded").otherwise("quarantined"))
             .withColumn("ingest_batch", F.lit(run_id))
@@ -160,13 +151,14 @@ def ingest_landing_files(
             partition_by=(TURBINE_ID,),
             mode="append",
         )
-        failed = verdicts.where(F.col("status") == "quarantined").select("path", "file_name")
-        failed_paths = [_literal_path(row.path) for row in failed.select("path").toLocalIterator()]
-        if failed_paths:
-            content = spark.read.format("binaryFile").load(failed_paths).select("path", "content")
-            store.write(content.join(failed, "path").select("file_name", "content", F.lit(run_id).alias("ingest_batch")), QUARANTINE_TABLE, mode="append")
+        failed = verdicts.where(F.col("status") == "quarantined").select("file_uri", "file_name")
+        failed_uris = [row.file_uri for row in failed.select("file_uri").toLocalIterator()]
+        if failed_uris:
+            content = _binary_files(spark, landing_root).where(F.col("_metadata.file_path").isin(failed_uris))
+            content = content.select(F.col("_metadata.file_path").alias("file_uri"), "content")
+            store.write(content.join(failed, "file_uri").select("file_name", "content", F.lit(run_id).alias("ingest_batch")), QUARANTINE_TABLE, mode="append")
         # The manifest entry commits the run.
-        store.write(verdicts.drop("path"), MANIFEST_TABLE, mode="append")
+        store.write(verdicts.drop("file_uri"), MANIFEST_TABLE, mode="append")
     return store.read(MANIFEST_TABLE).where(F.col("ingest_batch") == run_id)
 
 

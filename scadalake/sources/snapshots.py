@@ -10,6 +10,11 @@ Appended rows share their table with the folders of earlier versions, so an
 append costs as much as the rows it adds. Folders that no version names any more
 stay where they are; leave their removal to the storage's own retention rules.
 
+Every run writes new folders, so rows are sorted by the partition columns instead
+of getting a folder for each value: a run's share of a turbine is small, and files
+for thousands of turbines would take longer to make and to list than the rows are
+worth. Scans for one turbine skip the rest by the files' statistics.
+
 One job at a time may write. A second one that publishes the same version fails.
 """
 
@@ -67,7 +72,8 @@ class SnapshotStore(TableStore):
     def write(self, df: DataFrame, name: str, partition_by: tuple | list = (), mode: str = "overwrite", replace_partitions: bool = False) -> None:
         """Write ``df`` as a new folder that replaces table ``name`` or, with mode ``append``, adds to it.
 
-        Outside of a transaction the write is a version of its own.
+        ``partition_by`` names the columns by which rows are kept together. Outside
+        of a transaction the write is a version of its own.
         """
         if self._staged is None:
             with self.transaction():
@@ -75,7 +81,9 @@ class SnapshotStore(TableStore):
         if replace_partitions:
             raise ValueError("a snapshot replaces whole tables")
         folder = f"{name}/{_PART}={uuid.uuid4().hex}"
-        super().write(df, folder, partition_by, "errorifexists")
+        if partition_by:
+            df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
+        super().write(df, folder, mode="errorifexists")
         self._staged[name] = [*(self._staged.get(name, []) if mode == "append" else []), folder]
 
     def read(self, name: str, schema: T.StructType | None = None, version: int | None = None) -> DataFrame:

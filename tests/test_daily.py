@@ -113,3 +113,12 @@ def test_equal_readings_share_an_id(spark):
     rows = [("a", 1, None, 1.0, 0.0), ("a", 1, None, 1.0, -0.0), ("a", 1, 1.0, None, 0.0), ("a", None, nan, 1.0, 0.0), (None, 1, nan, 1.0, 0.0)]
     readings = spark.createDataFrame(rows, daily.READING_SCHEMA)
     assert readings.select(daily.reading_id().alias("id")).groupBy("id").count().agg(F.sum("count"), F.count("*")).first() == (5, 4)
+
+
+def test_a_run_writes_few_files_for_many_turbines(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "warehouse"))
+    rows = spark.range(300).selectExpr("id AS turbine_id", "id * 2.0 AS power_output")
+    for _ in range(2):
+        store.write(rows, "readings", partition_by=("turbine_id",), mode="append")
+    assert store.read("readings").where("power_output = turbine_id * 2").count() == 600
+    assert len(list((tmp_path / "warehouse" / "readings").rglob("*.parquet"))) <= 8
