@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 _ROWS_PER_TASK = 500_000
 
 
+def tasks_for(rows: int) -> int:
+    """How many tasks so many rows call for."""
+    return math.ceil(rows / _ROWS_PER_TASK)
+
+
 def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     """``df``, which has about ``rows`` rows, dealt by ``keys`` to as many tasks as that calls for.
 
@@ -17,5 +22,5 @@ def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     compressed size. Repetitive rows get small, so a task would have to group
     the more of them the larger the table is.
     """
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, tasks_for(rows))
     return df.repartition(tasks, *keys)

@@ -57,6 +57,7 @@ from scadalake.config import (
 )
 from scadalake.functions.dates import date_key, load_date
 from scadalake.operators import cleaning
+from scadalake.operators.shares import dealt, tasks_for
 from scadalake.plans import data
 from scadalake.plans.sql_common import date_key_sql, with_silver
 from scadalake.sources.readings import READING_SCHEMA
@@ -241,19 +242,27 @@ LATEST_SCHEMA = T.StructType(
 def merge_latest(batch: DataFrame, store: TableStore) -> None:
     """Upsert ``batch`` into the latest-version table (see the module notes)."""
     incoming = _with_part(batch.select(*LATEST_COLUMNS).withColumn("date_key", date_key(TIMESTAMP))).drop("date_key")
+    rows = {row.part: row["count"] for row in incoming.groupBy("part").count().collect()}
     merged = incoming
     if store.exists(LATEST_TABLE):
-        current = store.read(LATEST_TABLE, LATEST_SCHEMA).where(F.col("part").isin(_parts_of(incoming)))
+        current = store.read(LATEST_TABLE, LATEST_SCHEMA).where(F.col("part").isin(list(rows)))
         merged = current.unionByName(incoming)
+    store.write(_latest_versions(merged, rows), LATEST_TABLE, partition_by=("part",), replace_partitions=True, arranged=True)
+
+
+def _latest_versions(versions: DataFrame, rows: dict[str, int]) -> DataFrame:
+    """The latest version of each reading; ``rows`` tells about how many versions each partition has.
+
+    Versions are shuffled once, by the partition that they are written to. A
+    partition with many rows is dealt to several tasks.
+    """
+    shares = tasks_for(max(rows.values(), default=1))
+    versions = versions.withColumn("share", F.pmod(F.xxhash64(TURBINE_ID, TIMESTAMP), F.lit(shares)))
     # Latest load, then greatest source file; versions still tied are ordered
     # by their measures (a value beats NULL) so the pick is deterministic.
-    order = F.struct("load_ts", "source_file", *MEASURES)
-    latest = (
-        merged.groupBy(TURBINE_ID, TIMESTAMP)
-        .agg(F.max_by(F.struct(*LATEST_COLUMNS, "part"), order).alias("v"))
-        .select("v.*")
-    )
-    store.write(latest, LATEST_TABLE, partition_by=("part",), replace_partitions=True)
+    version = F.struct("load_ts", "source_file", *MEASURES)
+    latest = dealt(versions, 2 * sum(rows.values()), "part", "share").groupBy("part", "share", TURBINE_ID, TIMESTAMP).agg(F.max(version).alias("v"))
+    return latest.select(TURBINE_ID, TIMESTAMP, "v.*", "part").select(*LATEST_COLUMNS, "part")
 
 
 def latest_readings(store: TableStore) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrameWriter
+
 from scadalake.operators import analytics, cleaning, quantiles, shares, slots
-from scadalake.plans import gold
+from scadalake.plans import gold, incremental
 from scadalake.sources.tables import TableStore
 from scadalake.streaming import jobs
 from tests.test_rules import readings
@@ -53,3 +55,9 @@ def test_quartiles_of_speeds_need_one_pass(spark, monkeypatch):
 def test_the_stopped_job_groups_its_readings_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(cleaning, "deduplicate", None)
     assert gold.warehouse_rerun_after_stop(spark, small_dir).count() > 0
+
+
+def test_a_merge_shuffles_its_versions_once(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, path: writer._df.explain())
+    incremental.merge_latest(_raw(spark, 3), TableStore(spark, str(tmp_path / "tables")))
+    assert capsys.readouterr().out.count("Exchange") == 1
