@@ -26,6 +26,8 @@ _DAY_SECONDS = 86_400
 _EARTH_KM = 6_371.0
 # Widths of the search cells in km. No two places on Earth are further apart than the last.
 _SEARCH_KM = (10, 80, 640, 12_743)
+# So many turbines may share the cell of one on average where the search begins.
+_CELL_TURBINES = 32
 
 
 def with_slot(readings: DataFrame) -> DataFrame:
@@ -122,30 +124,37 @@ def outage_losses(distinct: DataFrame, turbines: DataFrame, ratings: DataFrame)
     )
 
 
-def speeds_from_neighbours(distinct: DataFrame, turbines: DataFrame) -> DataFrame:
+def speeds_from_neighbours(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     """Readings without a wind speed, with what the nearest turbine measured in the same slot.
 
     Only registered turbines take part. Places are cut into cubes, in which a
-    turbine looks around itself: first in small ones, then in ever larger ones
-    for those slots in which nobody near enough has measured. So hardly any
-    distance between far turbines is worked out, and none is left out that
-    could be the smallest. Equally near turbines give in the order of their ids.
+    turbine looks around itself: first in the largest that hold few turbines, then
+    in ever larger ones for those slots in which nobody near enough has measured.
+    So hardly any distance between far turbines is worked out, and none is left
+    out that could be the smallest. Most slots are answered by the first search;
+    the others only read what was measured in slots that are still open. Equally
+    near turbines give in the order of their ids. Copies of a reading count once.
     """
     places = storage.materialize(_places(turbines), "places")
-    readings = with_slot(distinct).join(turbines.select(F.col("turbine_id").alias("registered")), F.col(TURBINE_ID).cast("long") == F.col("registered"), "left_semi")
+    timed = with_slot(readings).join(turbines.select(F.col("turbine_id").alias("registered")), F.col(TURBINE_ID).cast("long") == F.col("registered"), "left_semi")
+    columns = (*READING_COLUMNS, "slot")
     missing = F.col("wind_speed").isNull() | F.isnan("wind_speed")
-    speeds = readings.groupBy(TURBINE_ID, "slot").agg(F.avg(_valid("wind_speed")).alias("speed"), F.bool_or(missing).alias("asks"))
+    distinct = cleaning.deduplicate(dealt(timed, readings.count(), TURBINE_ID, "slot"), columns)
+    speeds = distinct.groupBy(TURBINE_ID, "slot").agg(F.avg(_valid("wind_speed")).alias("speed"), F.bool_or(missing).alias("asks"))
     speeds = storage.materialize(speeds.join(places, F.col(TURBINE_ID).cast("long") == F.col("id")).drop(TURBINE_ID), "speeds")
     donors = speeds.where("speed IS NOT NULL").drop("asks")
     open_slots = speeds.where("asks").drop("asks", "speed")
     found = []
-    for width in _SEARCH_KM:
-        nearest = storage.materialize(_nearest(open_slots, donors, width), "nearest")
-        found.append(nearest)
-        open_slots = open_slots.join(nearest, ["id", "slot"], "left_anti")
+    for width in _search_widths(places):
+        if found:
+            open_slots = storage.materialize(open_slots.join(found[-1], ["id", "slot"], "left_anti"), "open-slots")
+            donors = donors.join(storage.materialize(open_slots.select("slot").distinct(), "open-times"), "slot", "left_semi")
+        taken = storage.materialize(places.select(*_cell(width)).distinct(), "cells")
+        found.append(storage.materialize(_nearest(open_slots, donors, taken, width), "nearest"))
+    unmeasured = cleaning.deduplicate(timed.where(missing), columns)
     answers = reduce(DataFrame.unionByName, found).withColumnRenamed("id", "asking")
-    asked = (F.col(TURBINE_ID).cast("long") == F.col("asking")) & (readings["slot"] == answers["slot"])
-    return readings.where(missing).join(answers, asked, "left").select(
+    asked = (F.col(TURBINE_ID).cast("long") == F.col("asking")) & (unmeasured["slot"] == answers["slot"])
+    return unmeasured.join(answers, asked, "left").select(
         TIMESTAMP,
         TURBINE_ID,
         "wind_direction",
@@ -169,17 +178,34 @@ def _places(turbines: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(asking: DataFrame, donors: DataFrame, width: float) -> DataFrame:
+def _cell(width: float) -> list[Column]:
+    """The cube of ``width`` km in which a place lies."""
+    return [F.floor(F.col(axis) / width).alias(f"c{axis}") for axis in "xyz"]
+
+
+def _search_widths(places: DataFrame) -> tuple[int, ...]:
+    """The widths to search with: from the largest whose cells hold few turbines upwards."""
+    sizes = [F.struct(F.lit(width).alias("width"), *_cell(width)) for width in _SEARCH_KM]
+    cells = places.select(F.explode(F.array(*sizes)).alias("cell")).groupBy("cell").count()
+    shared = cells.groupBy("cell.width").agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("turbines"))
+    few = [row.width for row in shared.where(F.col("turbines") <= _CELL_TURBINES).collect()]
+    return tuple(width for width in _SEARCH_KM if width >= max(few, default=0))
+
+
+def _nearest(asking: DataFrame, donors: DataFrame, taken: DataFrame, width: float) -> DataFrame:
     """The nearest donor of each asking turbine and slot, where one stands within ``width`` km.
 
+    ``taken`` lists the cells that hold a turbine.
+
     A straight line through the Earth is never longer than the way over the
     ground, so whoever is near enough stands in the same cube or one beside it.
     """
     cell = {axis: F.floor(F.col(axis) / width) for axis in "xyz"}
     around = F.array(*(F.struct(*((cell[axis] + step).alias(f"c{axis}") for axis, step in zip("xyz", steps))) for steps in _BESIDE))
     here = asking.select("id", "slot", "lat", "lon", F.explode(around).alias("cell")).select("*", "cell.*").drop("cell")
+    here = here.join(taken, ["cx", "cy", "cz"], "left_semi")
     there = donors.select(
-        F.col("id").alias("donor_id"), "slot", "speed", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *(cell[axis].alias(f"c{axis}") for axis in "xyz")
+        F.col("id").alias("donor_id"), "slot", "speed", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *_cell(width)
     )
     half = F.pow(F.sin((F.col("lat2") - F.col("lat")) / 2), 2) + F.cos("lat") * F.cos("lat2") * F.pow(F.sin((F.col("lon2") - F.col("lon")) / 2), 2)
     km = 2 * _EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), half)))

@@ -74,3 +74,12 @@ def test_the_nearest_turbine_is_found_anywhere_on_earth(spark):
             assert row.distance_km == pytest.approx(km, abs=0.01)
         else:
             assert (row.donor_id, row.distance_km, row.wind_speed) == (None, None, None)
+
+
+def test_few_turbines_are_searched_at_once(spark, monkeypatch):
+    widths, search = [], slots._nearest
+    monkeypatch.setattr(slots, "_nearest", lambda *given: widths.append(given[-1]) or search(*given))
+    turbines = spark.createDataFrame([(n, 50.0 + n, 8.0) for n in range(5)], "turbine_id long, latitude double, longitude double")
+    rows = readings(spark, [("2024-01-01 00:00:00", n, None if n == 2 else float(n), None, 1.0) for n in (0, 2, 3)])
+    assert [(row.donor_id, row.wind_speed) for row in slots.speeds_from_neighbours(rows, turbines).collect()] == [(3, 3.0)]
+    assert len(widths) == 1
