@@ -24,10 +24,11 @@ committed, in date order, and merge them into their tables:
     batch only, from those distinct readings. A reading re-sent in a later
     batch counts once, and merging a batch again changes nothing.
 ``refresh_silver``
-    extend the distinct readings with the batch, then rebuild silver from
-    them: turbine means and the global fences move with every batch, so silver
-    is recomputed in full (from the distinct readings, without re-reading or
-    re-deduplicating the raw history).
+    append the batch's unknown readings to the distinct ones, then rebuild silver
+    from them: turbine means and the global fences move with every batch, so
+    silver is recomputed in full (from the distinct readings, without re-reading
+    or re-deduplicating the raw history). As all of them are read each time, they
+    are kept in a table of their own that isn't partitioned.
 
 Bronze commits every batch on its own. A merge may take several pending batches
 at once (a job that was down for a while catches up in one run); its tables then
@@ -40,7 +41,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +68,7 @@ INCREMENTAL_BRONZE = "bronze_incremental"
 LANDED_BRONZE = "bronze_incremental_landed"
 LATEST_TABLE = "silver_latest_readings"
 DISTINCT_STATE = "distinct_readings"
+SILVER_READINGS = "silver_distinct_readings"
 INCREMENTAL_SUMMARY = "gold_daily_summary_incremental"
 
 # Marks the runs that write batches as they came.
@@ -338,14 +340,40 @@ def incremental_summary(store: TableStore) -> DataFrame:
     return store.read(INCREMENTAL_SUMMARY, SUMMARY_SCHEMA)
 
 
-def refresh_silver(batch: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT) -> DataFrame:
-    """Merge the batch into the distinct readings and rebuild silver from them."""
+def _fingerprint() -> Column:
+    """A number that is the same for equal readings, and seldom for others."""
+    # Adding zero turns a negative zero, which equals a positive one, into it.
+    return F.xxhash64(TIMESTAMP, TURBINE_ID, *[F.col(c) + 0.0 for c in MEASURES])
+
+
+def add_readings(batch: DataFrame, store: TableStore) -> None:
+    """Append the batch's distinct readings that ``store`` doesn't have yet.
+
+    The batch is grouped together with the stored readings that may occur in it,
+    which their fingerprints tell. Those of a small batch are broadcast, so the
+    stored readings are not shuffled.
+    """
+    batch = batch.select(*READING_COLUMNS)
+    known = store.read(SILVER_READINGS, READING_SCHEMA)
+    if store.exists(SILVER_READINGS):
+        incoming = storage.materialize(batch.select(_fingerprint().alias("fingerprint")), "batch-fingerprints")
+        known = known.withColumn("fingerprint", _fingerprint()).join(incoming, "fingerprint", "left_semi").drop("fingerprint")
+    rows = batch.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
+    new = rows.groupBy(*READING_COLUMNS).agg(F.bool_or("known").alias("known")).where(~F.col("known"))
+    store.write(new.select(*READING_COLUMNS), SILVER_READINGS, mode="append")
+
+
+def merge_silver(batch: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT) -> None:
+    """Add the batch to the distinct readings and rebuild silver from them."""
     with storage.finished_job(store.spark):
-        merge_distinct(batch, store)
-        distinct = distinct_readings(store).select(*READING_COLUMNS)
-        filled = cleaning.impute_group_mean(distinct, config.entity, config.measures)
-        silver, _ = cleaning.drop_outliers(filled, config.fence_columns, config.iqr_multiplier)
+        add_readings(batch, store)
+        silver, _ = cleaning.clean_distinct(store.read(SILVER_READINGS, READING_SCHEMA), config)
         store.write(silver, SILVER_TABLE, partition_by=config.partition_by)
+
+
+def refresh_silver(batch: DataFrame, store: TableStore, config: WarehouseConfig = DEFAULT) -> DataFrame:
+    """Merge the batch into silver (see the module notes); returns the silver table."""
+    merge_silver(batch, store, config)
     return store.read(SILVER_TABLE, READING_SCHEMA)
 
 
@@ -409,7 +437,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver refreshed run after run; the last equals a full rebuild."""
     raw = data.raw_readings(spark, data_dir)
     store = _store(spark, "silver-incremental")
-    run_batches(raw, store, refresh_silver, _schedule(raw))
+    run_batches(raw, store, merge_silver, _schedule(raw))
     return store.read(SILVER_TABLE, READING_SCHEMA)
 
 

@@ -90,6 +90,19 @@ def test_silver_equals_a_full_rebuild_after_every_load_date(spark, small_dir, tm
         assert close_rows(silver.collect(), rebuilt.collect())
 
 
+def test_a_refresh_only_appends_unknown_readings(spark, tmp_path):
+    """Made-up readings; equal ones may differ in how they write zero and NaN."""
+    nan = float("nan")
+    store = TableStore(spark, str(tmp_path / "wh"))
+    folder = tmp_path / "wh" / incremental.SILVER_READINGS
+    first = [("2024-01-01", 1, 0.0, None, nan), ("2024-01-02", 1, 5.0, 1.0, 2.0), ("2024-01-02", 1, 5.0, 1.0, 2.0), (None, None, None, None, None)]
+    incremental.refresh_silver(readings(spark, first), store)
+    files = {path.name for path in folder.glob("*.parquet")}
+    incremental.refresh_silver(readings(spark, [("2024-01-01", 1, -0.0, None, -nan), *first[1:], ("2024-01-02", 1, 5.0, 1.0, 3.0), ("2024-01-02", 1, 5.0, 1.0, 3.0)]), store)
+    assert files <= {path.name for path in folder.glob("*.parquet")}
+    assert store.read(incremental.SILVER_READINGS).count() == 4
+
+
 def test_merging_a_batch_again_changes_nothing(spark, small_dir, tmp_path):
     raw = spark.read.parquet(os.path.join(small_dir, "turbine_readings.parquet"))
     store = TableStore(spark, str(tmp_path / "wh"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import StructType
 
 from scadalake.operators import analytics, cleaning, quantiles, shares, slots
 from scadalake.plans import gold, incremental
@@ -52,6 +53,27 @@ def test_quartiles_of_speeds_need_one_pass(spark, monkeypatch):
     assert quantiles.exact_quantiles(speeds, "speed").values == (4.9, 14.9)
 
 
+def test_quartiles_of_directions_need_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_resolve_by_values", None)
+    monkeypatch.setattr(quantiles, "_refine", None)
+    directions = spark.range(3600).selectExpr("id / 10 AS direction")
+    assert quantiles.exact_quantiles(directions, "direction").values == (89.9, 269.9)
+
+
+def test_partitions_are_listed_by_few_tasks(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write(spark.range(40).selectExpr("id", "id AS part"), "parts", partition_by=("part",))
+    context = spark.sparkContext
+    context.setJobGroup("listing", "read a table of many partitions")
+    try:
+        assert store.read("parts", StructType().add("id", "long")).count() == 40
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * context.defaultParallelism
+
+
 def test_the_stopped_job_groups_its_readings_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(cleaning, "deduplicate", None)
     assert gold.warehouse_rerun_after_stop(spark, small_dir).count() > 0
