@@ -22,6 +22,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -181,8 +182,9 @@ def train_models(store: TableStore, model_root: str, config: WarehouseConfig = D
     fact = labelled(read_fact(store), config)
     train, _ = training_split(fact)
     train_rows = train.count()
-    linear = ml.fit_linear(train)
-    logistic = ml.fit_logistic(train)
+    # The logistic fit is many short passes, which leave cores to the linear one.
+    with ThreadPoolExecutor(2) as pool:
+        linear, logistic = pool.map(lambda fit: fit(train), (ml.fit_linear, ml.fit_logistic))
     ml.save_model(linear, f"{model_root}/{LINEAR_MODEL}")
     ml.save_model(logistic, f"{model_root}/{LOGISTIC_MODEL}")
     rows = [

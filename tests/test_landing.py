@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scadalake.plans import landing
@@ -109,3 +110,14 @@ def test_long_files_lose_one_header_however_they_are_split(spark, tmp_path):
         assert readings.agg(F.count("*"), F.min("turbine_id"), F.sum("turbine_id")).first() == (40_000, 0, 2 * sum(range(20_000)))
     finally:
         spark.conf.set(size, previous)
+
+
+def test_headers_go_without_passing_lines_through_python(spark, tmp_path, monkeypatch):
+    # Made-up files of one name, each with a header and one reading.
+    monkeypatch.setattr(DataFrame, "mapInArrow", None)
+    for day in range(1, 6):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "export.csv").write_text(f"t,-1,1,2,3\nt,{day},1,2,3\n")
+    readings = read_readings_csv(spark, str(tmp_path), with_file_path=True)
+    found = sorted((row.turbine_id, row.file_path.split("/")[-2]) for row in readings.collect())
+    assert found == [(day, f"day={day}") for day in range(1, 6)]

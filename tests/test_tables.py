@@ -9,7 +9,7 @@ import pytest
 
 from scadalake.plans import incremental, jobs
 from scadalake.sources.readings import READING_SCHEMA
-from scadalake.sources.tables import CatalogTableStore, TableStore
+from scadalake.sources.tables import CatalogTableStore, TableStore, many_files_per_task
 from tests.conftest import close_rows
 
 ROWS = [
@@ -59,3 +59,21 @@ def test_latest_version_merge_is_the_same_on_both_stores(spark, small_dir, tmp_p
         incremental.merge_latest(incremental.rows_loaded_between(raw, dates[4], dates[12]), store)
         results.append(incremental.latest_readings(store).collect())
     assert close_rows(results[0], results[1])
+
+
+def test_a_table_made_from_many_small_files_has_few(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    for k in range(300):
+        (tmp_path / "notes" / f"{k}.txt").write_text(f"{k}\n")
+    store = TableStore(spark, str(tmp_path / "tables"))
+    notes = spark.read.text(str(tmp_path / "notes"))
+
+    def files_written() -> int:
+        store.write(notes, "notes")
+        return len(list((tmp_path / "tables" / "notes").glob("*.parquet")))
+
+    before = files_written()
+    with many_files_per_task(spark):
+        assert files_written() <= spark.sparkContext.defaultParallelism + 1 < before
+    assert files_written() == before
+    assert store.read("notes").distinct().count() == 300
